@@ -1,0 +1,79 @@
+"""Find which of many keywords occur in a text, in one pass per text.
+
+Matching a text against every ticker with ``contains`` is a nested loop over
+texts x tickers.  Here the lower-cased keywords are compiled once per Python
+worker into an Aho-Corasick automaton and every text is scanned once, so the
+cost grows with the text length, not with the number of keywords.  The
+keyword list is shipped as a broadcast variable.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+try:
+    import ahocorasick
+except ImportError:
+    ahocorasick = None
+
+_AUTOMATA: dict[int, object] = {}
+
+
+
+def _automaton(bc_id: int, patterns: Sequence[tuple[str, list[int]]]):
+    auto = _AUTOMATA.get(bc_id)
+    if auto is None:
+        auto = ahocorasick.Automaton()
+        for pattern, ids in patterns:
+            if pattern:
+                auto.add_word(pattern, ids)
+        auto.make_automaton()
+        _AUTOMATA[bc_id] = auto
+    return auto
+
+
+def _matches(text: str, patterns, bc_id: int, always: list[int]) -> list[int]:
+    found = set(always)
+    if ahocorasick is not None:
+        auto = _automaton(bc_id, patterns)
+        if len(auto):
+            for _, ids in auto.iter(text):
+                found.update(ids)
+    else:
+        for pattern, ids in patterns:
+            if pattern and pattern in text:
+                found.update(ids)
+    return sorted(found)
+
+
+def keyword_matcher(spark: SparkSession, keywords: Sequence[tuple[str, int]]):
+    """A column function: lower-cased text -> sorted ids of the keywords it contains.
+
+    ``keywords`` are (already lower-cased keyword, id) pairs; several ids may
+    share a keyword.  A null text matches nothing; an empty keyword matches
+    every non-null text.
+    """
+    grouped: dict[str, list[int]] = {}
+    for word, kid in keywords:
+        grouped.setdefault(word, []).append(int(kid))
+    patterns = sorted(grouped.items())
+    always = sorted(grouped.get("", []))
+    bc = spark.sparkContext.broadcast(patterns)
+    bc_id = uuid.uuid4().int
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def match(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pats = bc.value
+        for batch in texts:
+            yield batch.map(lambda t: None if t is None else _matches(t, pats, bc_id, always))
+
+    def apply(text: Column) -> Column:
+        return match(text)
+
+    return apply
