@@ -66,7 +66,7 @@ def load_staged_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
 def stage_lines(spark: SparkSession, dataset_files: DataFrame, stage: str | None = None) -> DataFrame:
     """Expand every archive once (requiring all three members) into a staged lines table."""
     stage = stage or new_run_dir(spark, "export-lines")
-    export_lines(dataset_files, require_all=True).write.parquet(stage)
+    export_lines(dataset_files, require_all=True).write.mode("overwrite").parquet(stage)
     return spark.read.schema(LINES_SCHEMA).parquet(stage)
 
 

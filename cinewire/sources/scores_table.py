@@ -67,7 +67,7 @@ def append_rows(spark: SparkSession, rows: DataFrame, table: str, stage: str | N
     leaves even a missing table missing.  Write errors propagate.
     """
     stage = stage or new_run_dir(spark, "scores-stage")
-    rows.select(*SCORE_COLUMNS).write.mode("errorifexists").parquet(stage)
+    rows.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(SENTIMENT_SCHEMA).parquet(stage)
     if not staged.isEmpty():
         staged.write.mode("append").parquet(table)
