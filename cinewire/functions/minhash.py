@@ -1,0 +1,60 @@
+"""MinHash signatures of word shingles, computed per text on the executors.
+
+Words are white-space separated tokens; a shingle is five consecutive words
+(a shorter text is one shingle).  Tokens are hashed with pandas' vectorised
+hash, shingle hashes are combined with multiply-add arithmetic mod 2^64, and
+each of the 64 signature values is the minimum of one multiply-add
+permutation of the shingle hashes.  Equal signature positions estimate the
+Jaccard similarity of two texts' shingle sets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SIGNATURE_SIZE = 64
+SHINGLE_WORDS = 5
+_SEED = 20240607
+
+
+def _params():
+    rng = np.random.default_rng(_SEED)
+    a = rng.integers(1, 2**63, size=SIGNATURE_SIZE, dtype=np.uint64) | np.uint64(1)
+    b = rng.integers(0, 2**63, size=SIGNATURE_SIZE, dtype=np.uint64)
+    mix = rng.integers(1, 2**63, size=SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+    return a, b, mix
+
+
+_A, _B, _MIX = _params()
+
+
+def signature(text: str) -> list[int]:
+    """The MinHash signature of one text (64 signed 64-bit values)."""
+    words = text.split()
+    if not words:
+        words = [""]
+    h = pd.util.hash_array(np.array(words, dtype=object), categorize=False).astype(np.uint64)
+    k = min(SHINGLE_WORDS, len(h))
+    with np.errstate(over="ignore"):
+        sh = np.zeros(len(h) - k + 1, dtype=np.uint64)
+        for i in range(k):
+            sh = sh * _MIX[i] + h[i:len(h) - k + 1 + i]
+        sh = np.unique(sh)
+        mins = np.full(SIGNATURE_SIZE, np.iinfo(np.uint64).max, dtype=np.uint64)
+        for start in range(0, len(sh), 4096):
+            block = sh[start:start + 4096]
+            vals = block[:, None] * _A[None, :] + _B[None, :]
+            mins = np.minimum(mins, vals.min(axis=0))
+    return mins.view(np.int64).tolist()
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def minhash_signature(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """text -> MinHash signature; null for a null text."""
+    for batch in texts:
+        yield batch.map(lambda t: None if t is None else signature(t))

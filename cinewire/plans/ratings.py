@@ -8,7 +8,7 @@ map-side) and only the reduced rows are joined to the movies table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinewire.functions.genres import REPORTED_GENRES
@@ -352,3 +352,36 @@ def approx_raters_per_title_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_median_rating_by_title_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_median_rating_by_title(*_tables(spark, folder, "ratings", "movies"))
+
+
+# ---------------------------------------------------------------- the scheduled run
+
+REPORT_NAMES = ["mean_age_by_occupation", "top_rated_movies", "top_genre_by_group", "similar_movies"]
+
+
+def ratings_reports(users: DataFrame, ratings: DataFrame, movies: DataFrame,
+                    target: str = DEFAULT_TARGET) -> DataFrame:
+    """The four scheduled reports in one result: (report, position, row as JSON).
+
+    The reports are planned together over one read of each table; positions
+    follow each report's own order (occupation; rank; count descending;
+    score descending).
+    """
+    parts = [
+        ("mean_age_by_occupation", mean_age_by_occupation(users), [F.asc("occupation")]),
+        ("top_rated_movies", top_rated_movies(ratings, movies), [F.desc("mean_rating"), F.asc("title")]),
+        ("top_genre_by_group", top_genre_by_group(users, ratings, movies),
+         [F.desc("count"), F.asc("occupation"), F.asc("age_group")]),
+        ("similar_movies", similar_movies(ratings, movies, target), [F.desc("score"), F.asc("title")]),
+    ]
+    out = None
+    for name, df, order in parts:
+        w = Window.partitionBy(F.lit(name)).orderBy(*order)
+        rows = df.select(F.lit(name).alias("report"), F.row_number().over(w).alias("position"),
+                         F.to_json(F.struct(*df.columns)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def ratings_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings_reports(*_tables(spark, folder, "users", "ratings", "movies"))
