@@ -18,7 +18,7 @@ from cinewire.functions.text import (
 from cinewire.operators.relational import keep_first, small_rows
 from cinewire.sources.scores_table import SEQ, insert_if_absent, new_titles, read_scores, snapshot_table
 from cinewire.sources.tables import read_table, table_path
-from cinewire.workspace import new_run_dir
+from cinewire.workspace import cut_lineage, new_run_dir
 
 ARTICLE_COLUMNS = ["ticker", "ticker_pos", "source_pos", "link_pos", "title", "text", "url"]
 # Largest ticker list the keyword matcher ships to every task.
@@ -101,7 +101,7 @@ def insert_rejects(feed: DataFrame, stored: DataFrame) -> DataFrame:
     already or kept by an earlier row.
     """
     rows = distinct_rows(feed).select(*SEQ)
-    kept = clean_articles(feed)
+    kept = cut_lineage(clean_articles(feed))
     candidates = load_candidates(kept)
     appended_seq = new_titles(candidates, stored).select(*SEQ)
     kept_seq = kept.select(*SEQ, "ticker", "title")

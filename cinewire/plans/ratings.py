@@ -17,6 +17,7 @@ from cinewire.operators.relational import AGE_GROUP_LABELS, age_group, keep_firs
 from cinewire.operators.similarity import (
     pearson, rated_titles, target_pairs, title_pairs, user_title_cells)
 from cinewire.sources.tables import read_table
+from cinewire.workspace import cut_lineage
 
 # Title the similarity reports are run for unless another is given.
 DEFAULT_TARGET = "Quiet Harbor, The (1996)"
@@ -149,7 +150,7 @@ def top_genre_by_group_with_empty(users: DataFrame, ratings: DataFrame,
 
     The zero rows carry the alphabetically first genre among all counted rows.
     """
-    counts = genre_counts_by_group(users, ratings, movies)
+    counts = cut_lineage(genre_counts_by_group(users, ratings, movies))
     top = _top_genre(counts)
     labels = F.array(*[F.lit(g) for g in AGE_GROUP_LABELS])
     grid = counts.select("occupation").distinct().select("occupation", F.explode(labels).alias("age_group"))

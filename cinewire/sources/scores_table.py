@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinewire.operators.relational import keep_first, number_rows
 from cinewire.sources.tables import SENTIMENT_SCHEMA, path_exists, read_or_empty
-from cinewire.workspace import join_path, new_run_dir
+from cinewire.workspace import cut_lineage, join_path, new_run_dir
 
 SEQ = ["ticker_pos", "source_pos", "link_pos"]
 SCORE_COLUMNS = [f.name for f in SENTIMENT_SCHEMA.fields]
@@ -50,7 +50,7 @@ def rows_to_append(candidates: DataFrame, stored: DataFrame, load_time, order: S
     ``candidates`` carry ticker, title, text, url, sentiment_score and the
     ``order`` columns; rows with a null ticker or title must already be gone.
     """
-    fresh = new_titles(candidates, stored, order)
+    fresh = new_titles(cut_lineage(candidates), stored, order)
     max_id = stored.agg(F.max("id")).first()[0]
     start = (max_id or 0) + 1
     numbered = number_rows(fresh, order, start=start, name="id")
