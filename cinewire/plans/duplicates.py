@@ -11,6 +11,7 @@ from cinewire.operators.relational import keep_first, number_rows
 from cinewire.plans.feed import cleaned, distinct_rows, with_fingerprint
 from cinewire.sources.scores_table import SEQ
 from cinewire.sources.tables import read_table
+from cinewire.workspace import cut_lineage
 
 # Signature rows per LSH band; SIGNATURE_SIZE / BAND_ROWS bands.
 BAND_ROWS = 4
@@ -52,9 +53,10 @@ def near_duplicate_articles(feed: DataFrame, threshold: float = NEAR_DUPLICATE_S
     """
     rows = (cleaned(distinct_rows(feed)).filter(F.col("text").isNotNull() & (F.col("text") != ""))
             .select(*SEQ, "text", F.sha2(F.col("text"), 256).alias("text_id")))
+    rows = cut_lineage(rows)
     firsts = keep_first(rows, ["text_id"], SEQ)
-    texts = firsts.select(F.struct(*SEQ).alias("first"), "text_id",
-                          minhash_signature(F.col("text")).alias("sig"))
+    texts = cut_lineage(firsts.select(F.struct(*SEQ).alias("first"), "text_id",
+                                      minhash_signature(F.col("text")).alias("sig")))
     bands = SIGNATURE_SIZE // band_rows
     banded = texts.select("first", "text_id", F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * band_rows + 1, band_rows)) for b in range(bands)])).alias("band", "bucket"))
