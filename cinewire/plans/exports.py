@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cinewire.sources.exports import (
     LINES_SCHEMA, export_lines, export_members, member_counts, rejected_lines, typed_records)
-from cinewire.sources.tables import read_table
+from cinewire.sources.tables import path_exists, read_table
 from cinewire.workspace import join_path, new_run_dir
 
 OUTPUT_TABLES = {"u.user": "users", "u.item": "movies", "u.data": "ratings"}
@@ -73,8 +73,10 @@ def stage_lines(spark: SparkSession, dataset_files: DataFrame, stage: str | None
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-archive, per-member line counts written by a load."""
     path = join_path(out_dir, "member_counts")
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in COUNTS_SCHEMA.fields])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.schema(COUNTS_SCHEMA).option("basePath", path).parquet(path).select(
+        *COUNTS_SCHEMA.fieldNames())
 
 
 def load_rating_exports(spark: SparkSession, dataset_files: DataFrame, out_dir: str) -> DataFrame:

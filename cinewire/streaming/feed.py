@@ -43,10 +43,20 @@ def stream_article_yield(spark: SparkSession, feed_stream: DataFrame, out_dir: s
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), out_dir, trigger, wait)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
+YIELD_SCHEMA = "ticker_pos long, source_pos long, articles long"
+SEEN_SCHEMA = "ticker string, fingerprint string, batch_id int"
+KEPT_SCHEMA = ("ticker string, ticker_pos long, source_pos long, link_pos int, title string, text string, "
+               "url string, arrived_at timestamp, fingerprint string, batch_id int")
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str], schema: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select(*columns)
+    return _read_batches(spark, path, schema).filter(F.col("batch_id") < batch_id).select(*columns)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -54,11 +64,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _new_in_batch(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+def _new_in_batch(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
+                  seen_schema: str) -> DataFrame:
     """Cleaned batch rows that are first of their (ticker, fingerprint) in the whole stream."""
     rows = with_fingerprint(cleaned(batch.dropDuplicates(SEQ)))
     first = keep_first(rows, ["ticker", "fingerprint"], ARRIVAL)
-    seen = _earlier(spark, seen_path, batch_id, ["ticker", "fingerprint"])
+    seen = _earlier(spark, seen_path, batch_id, ["ticker", "fingerprint"], seen_schema)
     if seen is None:
         return first
     cond = first["ticker"].eqNullSafe(seen["ticker"]) & (first["fingerprint"] == seen["fingerprint"])
@@ -71,7 +82,7 @@ def stream_clean_dedup(spark: SparkSession, feed_stream: DataFrame, out_dir: str
     kept = join_path(out_dir, "kept")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = _new_in_batch(spark, batch, kept, batch_id)
+        new = _new_in_batch(spark, batch, kept, batch_id, KEPT_SCHEMA)
         _write_batch(new.select(*ARTICLE_COLUMNS, "arrived_at", "fingerprint"), kept, batch_id)
 
     return start(feed_stream.writeStream.foreachBatch(process), out_dir, trigger, wait)
@@ -82,7 +93,7 @@ def read_kept(spark: SparkSession, out_dir: str) -> DataFrame:
     path = join_path(out_dir, "kept")
     if not path_exists(spark, path):
         return spark.createDataFrame([], ARTICLE_FEED_SCHEMA).select(*ARTICLE_COLUMNS)
-    return spark.read.parquet(path).select(*ARTICLE_COLUMNS)
+    return _read_batches(spark, path, KEPT_SCHEMA).select(*ARTICLE_COLUMNS)
 
 
 def ingest_feed_stream(spark: SparkSession, feed_stream: DataFrame, table: str, out_dir: str,
@@ -99,10 +110,10 @@ def ingest_feed_stream(spark: SparkSession, feed_stream: DataFrame, table: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stage = join_path(out_dir, "stage", str(batch_id))
-        new = _new_in_batch(spark, batch, seen_path, batch_id)
+        new = _new_in_batch(spark, batch, seen_path, batch_id, SEEN_SCHEMA)
         new.select(*ARTICLE_COLUMNS, "arrived_at", "fingerprint").write.mode("overwrite").parquet(
             join_path(stage, "new"))
-        staged = spark.read.parquet(join_path(stage, "new"))
+        staged = spark.read.schema(KEPT_SCHEMA).parquet(join_path(stage, "new")).drop("batch_id")
         _write_batch(staged.select("ticker", "fingerprint"), seen_path, batch_id)
         if staged.isEmpty():
             return
@@ -123,7 +134,7 @@ def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_article_yield_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "article-yield-stream")
     stream_article_yield(spark, _feed_stream(spark, folder), out)
-    return spark.read.parquet(join_path(out, "article_yield"))
+    return spark.read.schema(YIELD_SCHEMA).parquet(join_path(out, "article_yield"))
 
 
 def stream_clean_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ from cinewire.streaming.runner import file_stream, start
 from cinewire.workspace import join_path, new_run_dir
 
 LOG_COLUMNS = ["url", "fetched_at", "source_pos", "has_container", "title", "text"]
+LOG_SCHEMA = ("url string, fetched_at timestamp, source_pos long, has_container boolean, title string, "
+              "text string, batch_id int")
 
 
 def stream_extract_pages(spark: SparkSession, pages_stream: DataFrame, sources: DataFrame, out_dir: str,
@@ -48,7 +50,7 @@ def current_articles(spark: SparkSession, out_dir: str) -> DataFrame:
     log = join_path(out_dir, "extractions")
     if not path_exists(spark, log):
         return spark.createDataFrame([], "url string, source_pos long, title string, text string")
-    latest = (spark.read.parquet(log).groupBy("url")
+    latest = (spark.read.schema(LOG_SCHEMA).parquet(log).groupBy("url")
               .agg(F.max_by(F.struct(*LOG_COLUMNS[1:]), "fetched_at").alias("_e")))
     return (latest.filter(F.col("_e.has_container"))
             .select("url", "_e.source_pos", "_e.title", "_e.text"))

@@ -19,6 +19,9 @@ from cinewire.streaming.runner import file_stream, start
 from cinewire.workspace import join_path, new_run_dir
 
 
+STATS_SCHEMA = "title string, mean_rating double, rating_count long"
+
+
 def _title_sums(ratings_stream: DataFrame, movies: DataFrame) -> DataFrame:
     joined = ratings_stream.select("movie_id", "rating").join(movies.select("movie_id", "title"), "movie_id")
     return joined.groupBy("title").agg(F.sum("rating").alias("_sum"), F.count("rating").alias("rating_count"))
@@ -61,7 +64,7 @@ def stream_title_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "title-stats-stream")
     stream = file_stream(spark, folder, RATINGS_SCHEMA, "ratings.parquet")
     stream_title_stats(spark, stream, read_table(spark, folder, "movies"), out)
-    return spark.read.parquet(join_path(out, "title_stats"))
+    return spark.read.schema(STATS_SCHEMA).parquet(join_path(out, "title_stats"))
 
 
 def stream_top_rated_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,4 +72,4 @@ def stream_top_rated_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "top-rated-stream")
     stream = file_stream(spark, folder, RATINGS_SCHEMA, "ratings.parquet")
     stream_top_rated(spark, stream, read_table(spark, folder, "movies"), out)
-    return spark.read.parquet(join_path(out, "top_rated"))
+    return spark.read.schema(STATS_SCHEMA).parquet(join_path(out, "top_rated"))

@@ -142,3 +142,27 @@ def test_rating_exports_stream_equals_batch(spark, sf01, scratch):
     got = SE.stream_rating_exports_job(spark, sf01).toPandas()
     want = E.load_rating_exports(spark, files, os.path.join(scratch, "batch")).toPandas()
     assert_same_rows(got, want)
+
+
+def test_streams_start_with_an_empty_file(spark, sf01, scratch):
+    feed = spark.read.parquet(f"{sf01}/article_feed.parquet")
+    land = os.path.join(scratch, "land")
+    empty = feed.limit(0)
+    paths = land_in_files(spark, feed, land, ["arrived_at", "ticker_pos", "source_pos", "link_pos"], 2)
+    first = os.path.join(land, "part-0000.parquet")
+    empty.coalesce(1).write.parquet(first + ".dir")
+    os.rename(glob.glob(os.path.join(first + ".dir", "*.parquet"))[0], first)
+    base = datetime.datetime(2025, 1, 1).timestamp()
+    os.utime(first, (base, base))
+    out = os.path.join(scratch, "out")
+    table = snapshot_table(spark, f"{sf01}/sentiment_scores.parquet", out)
+    before = read_scores(spark, table).agg(F.max("id")).first()[0]
+    SF.ingest_feed_stream(spark, file_stream(spark, land, ARTICLE_FEED_SCHEMA, "*.parquet", 1), table, out)
+    got = read_scores(spark, table).filter(F.col("id") > before)
+    expected = duck_connection(sf01).execute(SS.INGEST_FEED_STREAM_SQL).fetchdf()
+    cols = ["ticker", "title", "article_text", "source_url", "sentiment_score"]
+    assert_same_rows(got.toPandas()[cols], expected[cols])
+    out2 = os.path.join(scratch, "out2")
+    SF.stream_clean_dedup(spark, file_stream(spark, land, ARTICLE_FEED_SCHEMA, "*.parquet", 1), out2)
+    assert_same_rows(SF.read_kept(spark, out2).toPandas(),
+                     duck_connection(sf01).execute(SS.STREAM_CLEAN_DEDUP_SQL).fetchdf())
