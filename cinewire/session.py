@@ -22,6 +22,8 @@ def build_session(master: str | None = None, app_name: str = "cinewire",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Cap each Arrow batch sent to Python workers (zip archives, HTML pages) at 256 MiB.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(256 * 1024 * 1024),
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
