@@ -45,9 +45,11 @@ def test_planted_twins_are_found(planted):
 def test_factor_model_beats_global_mean(spark, sf01):
     ratings = spark.read.parquet(f"{sf01}/ratings.parquet")
     movies = spark.read.parquet(f"{sf01}/movies.parquet")
-    pdf = M.rating_factor_model(ratings, movies).toPandas()
-    assert len(pdf) > 0
-    train_mean = R.user_title_ratings(ratings, movies).toPandas().rating.mean()
+    out = M.rating_factor_model(ratings, movies).toPandas()
+    assert len(out) == R.user_title_ratings(ratings, movies).count()
+    pdf = out[out.held_out]
+    assert 0 < len(pdf) < len(out)
+    train_mean = out[~out.held_out].rating.mean()
     rmse = ((pdf.rating - pdf.prediction) ** 2).mean() ** 0.5
     baseline = ((pdf.rating - train_mean) ** 2).mean() ** 0.5
     assert rmse < baseline
