@@ -16,9 +16,9 @@ from cinewire.functions.keywords import keyword_matcher
 from cinewire.functions.text import (
     NEUTRAL_SCORE, collapse_white_space, fingerprint, placeholder_score, strip_white_space)
 from cinewire.operators.relational import keep_first, small_rows
-from cinewire.sources.scores_table import SEQ, insert_if_absent, new_titles, read_scores, snapshot_table
+from cinewire.sources.scores_table import SEQ, insert_if_absent, new_titles, read_scores
 from cinewire.sources.tables import read_table, table_path
-from cinewire.workspace import cut_lineage, new_run_dir
+from cinewire.workspace import cut_lineage
 
 ARTICLE_COLUMNS = ["ticker", "ticker_pos", "source_pos", "link_pos", "title", "text", "url"]
 # Largest ticker list the keyword matcher ships to every task.
@@ -174,13 +174,6 @@ def score_articles_job(spark: SparkSession, folder: str) -> DataFrame:
     return score_articles(read_table(spark, folder, "article_feed"))
 
 
-def load_article_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the feed into a copy of the folder's scores table and return the appended rows."""
-    feed = read_table(spark, folder, "article_feed")
-    table = snapshot_table(spark, table_path(folder, "sentiment_scores"), new_run_dir(spark, "feed-load"))
-    return load_article_feed(spark, feed, table, feed_load_time(feed))
-
-
 def insert_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     return insert_rejects(read_table(spark, folder, "article_feed"),
                           read_scores(spark, table_path(folder, "sentiment_scores")))

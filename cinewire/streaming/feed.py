@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cinewire.operators.relational import keep_first
 from cinewire.plans.feed import ARTICLE_COLUMNS, Scorer, cleaned, load_candidates, with_fingerprint
-from cinewire.sources.scores_table import SEQ, append_rows, read_scores, rows_to_append, snapshot_table
-from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, path_exists, table_path
+from cinewire.sources.scores_table import SEQ, append_rows, read_scores, rows_to_append
+from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, path_exists
 from cinewire.streaming.runner import file_stream, start
 from cinewire.workspace import join_path, new_run_dir
 
@@ -127,26 +127,17 @@ def ingest_feed_stream(spark: SparkSession, feed_stream: DataFrame, table: str,
 
 # ---------------------------------------------------------------- jobs over a folder
 
-def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return file_stream(spark, folder, ARTICLE_FEED_SCHEMA, "article_feed.parquet")
 
 
 def stream_article_yield_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "article-yield-stream")
-    stream_article_yield(spark, _feed_stream(spark, folder), out)
+    stream_article_yield(spark, feed_file_stream(spark, folder), out)
     return spark.read.schema(YIELD_SCHEMA).parquet(join_path(out, "article_yield"))
 
 
 def stream_clean_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "clean-dedup-stream")
-    stream_clean_dedup(spark, _feed_stream(spark, folder), out)
+    stream_clean_dedup(spark, feed_file_stream(spark, folder), out)
     return read_kept(spark, out)
-
-
-def ingest_feed_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's feed into a copy of its scores table; return the rows appended."""
-    out = new_run_dir(spark, "feed-stream")
-    table = snapshot_table(spark, table_path(folder, "sentiment_scores"), out)
-    before = read_scores(spark, table).agg(F.max("id")).first()[0] or 0
-    ingest_feed_stream(spark, _feed_stream(spark, folder), table, out)
-    return read_scores(spark, table).filter(F.col("id") > before)

@@ -78,9 +78,12 @@ def test_article_yield_and_dedup_match_sql(spark, sf01):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_ingest_stream_matches_sql(spark, data_root, folder_name):
+def test_ingest_stream_matches_sql(spark, data_root, folder_name, scratch):
     folder = f"{data_root}/{folder_name}"
-    got = SF.ingest_feed_stream_job(spark, folder).toPandas()
+    table = snapshot_table(spark, f"{folder}/sentiment_scores.parquet", scratch)
+    before = read_scores(spark, table).agg(F.max("id")).first()[0] or 0
+    SF.ingest_feed_stream(spark, SF.feed_file_stream(spark, folder), table, os.path.join(scratch, "run"))
+    got = read_scores(spark, table).filter(F.col("id") > before).toPandas()
     assert_same_rows(got, duck_connection(folder).execute(SS.INGEST_FEED_STREAM_SQL).fetchdf())
 
 
