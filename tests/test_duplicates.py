@@ -70,7 +70,7 @@ def test_near_duplicates(spark):
     words = base.split()
     near = " ".join(words[:390] + ["changed"] * 3 + words[393:])
     texts = [base, near, base + "  ", other, None, "", "short text"]
-    rows = [("HDFC", "t", t, f"u{i}", 0, 0, i, T0, T0) for i, t in enumerate(texts)]
+    rows = [("ALDER", "t", t, f"u{i}", 0, 0, i, T0, T0) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, ARTICLE_FEED_SCHEMA)
     got = {(r.link_pos, r.near_link_pos) for r in D.near_duplicate_articles(df).collect()}
     assert got == {(1, 0)}

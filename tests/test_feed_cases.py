@@ -20,27 +20,28 @@ def feed_rows(spark, rows):
     return spark.createDataFrame(data, ARTICLE_FEED_SCHEMA)
 
 
+# Made-up articles for the test: invented tickers, titles and texts.
 @pytest.fixture()
 def golden(spark):
     return feed_rows(spark, [
-        ("HDFC", 0, " Bank up\t", "Profit\n\n rose\xa0fast "),
-        ("HDFC", 0, "Bank up", "Profit rose fast"),
-        ("HDFC", 0, "Bank up", "Other text"),
-        ("HDFC", 0, "No Title", " \t"),
-        ("Tata Motors", 1, "Bank up", "Profit rose fast"),
-        ("Tata Motors", 1, "EV launch", "a" * 200 + "X"),
-        ("Tata Motors", 1, "EV launch", "a" * 200 + "Y"),
+        ("ALDER", 0, " Bank up\t", "Profit\n\n rose\xa0fast "),
+        ("ALDER", 0, "Bank up", "Profit rose fast"),
+        ("ALDER", 0, "Bank up", "Other text"),
+        ("ALDER", 0, "No Title", " \t"),
+        ("Brisk Motors", 1, "Bank up", "Profit rose fast"),
+        ("Brisk Motors", 1, "EV launch", "a" * 200 + "X"),
+        ("Brisk Motors", 1, "EV launch", "a" * 200 + "Y"),
     ])
 
 
 def test_clean_and_dedup(golden):
     out = FD.clean_articles(golden).orderBy("ticker_pos", "link_pos").collect()
     assert [(r.ticker, r.link_pos, r.title, r.text) for r in out] == [
-        ("HDFC", 0, "Bank up", "Profit rose fast"),
-        ("HDFC", 2, "Bank up", "Other text"),
-        ("HDFC", 3, "No Title", ""),
-        ("Tata Motors", 4, "Bank up", "Profit rose fast"),
-        ("Tata Motors", 5, "EV launch", "a" * 200 + "X"),
+        ("ALDER", 0, "Bank up", "Profit rose fast"),
+        ("ALDER", 2, "Bank up", "Other text"),
+        ("ALDER", 3, "No Title", ""),
+        ("Brisk Motors", 4, "Bank up", "Profit rose fast"),
+        ("Brisk Motors", 5, "EV launch", "a" * 200 + "X"),
     ]
 
 
@@ -54,7 +55,7 @@ def test_load_then_reload(spark, golden, scratch):
     table = os.path.join(scratch, "scores")
     first = FD.load_article_feed(spark, golden, table, T0).orderBy("id").collect()
     assert [(r.id, r.ticker, r.title, r.sentiment_score) for r in first][:2] == [
-        (1, "HDFC", "Bank up", first[0].sentiment_score), (2, "HDFC", "No Title", 0.5)]
+        (1, "ALDER", "Bank up", first[0].sentiment_score), (2, "ALDER", "No Title", 0.5)]
     assert [(r.id, r.title) for r in first] == [(1, "Bank up"), (2, "No Title"), (3, "EV launch")]
     assert FD.load_article_feed(spark, golden, table, T0).count() == 0
     assert FD.load_article_feed(spark, golden.limit(0), table, T0).count() == 0
