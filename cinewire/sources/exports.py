@@ -3,8 +3,8 @@
 Each archive is a zip holding ``u.user`` and ``u.item`` (pipe separated) and
 ``u.data`` (tab separated), Latin-1 text with no header, possibly inside a
 folder and next to unrelated members.  Spark has no zip reader, so archives
-are opened on the executors with ``mapInPandas`` and their member lines are
-streamed out in chunks, each line already split into fields (a field wholly
+are opened on the executors with ``mapInPandas`` and their members are read
+line by line (never whole) and streamed out in chunks, each line already split into fields (a field wholly
 in double quotes may hold the separator; a doubled quote inside stands for
 one quote).  Validation and typing are Spark expressions over those fields.
 
@@ -129,19 +129,17 @@ def _lines(require_all: bool):
                             raise ValueError(f"export archive {path} lacks {', '.join(missing)}")
                     for info, kind in chosen:
                         sep = MEMBER_KINDS[kind][0]
-                        text = zf.read(info).decode("latin-1")
                         chunk = [(path, kind, 0, None, None)]
-                        pieces = text.split("\n")
-                        if pieces and pieces[-1] == "":
-                            pieces.pop()
-                        for no, raw in enumerate(pieces, start=1):
-                            line = raw[:-1] if raw.endswith("\r") else raw
-                            if line == "":
-                                continue
-                            chunk.append((path, kind, no, line, split_fields(line, sep)))
-                            if len(chunk) >= LINES_PER_CHUNK:
-                                yield pd.DataFrame(chunk, columns=LINES_SCHEMA.fieldNames())
-                                chunk = []
+                        with io.TextIOWrapper(zf.open(info), encoding="latin-1", newline="\n") as text:
+                            for no, raw in enumerate(text, start=1):
+                                line = raw[:-1] if raw.endswith("\n") else raw
+                                line = line[:-1] if line.endswith("\r") else line
+                                if line == "":
+                                    continue
+                                chunk.append((path, kind, no, line, split_fields(line, sep)))
+                                if len(chunk) >= LINES_PER_CHUNK:
+                                    yield pd.DataFrame(chunk, columns=LINES_SCHEMA.fieldNames())
+                                    chunk = []
                         if chunk:
                             yield pd.DataFrame(chunk, columns=LINES_SCHEMA.fieldNames())
     return expand
