@@ -55,6 +55,23 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.join(winners, _null_safe_on(df, winners, keys + order), "left_semi")
 
 
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
+               descending: bool = False) -> DataFrame:
+    """Keep, for each ``keys`` group, the ``carry`` columns of the row first by ``order``.
+
+    One aggregate does it: the min (or max) of a struct whose leading fields
+    are the order columns, so the winner of a group is decided by ``order``
+    and the carried columns ride along.  Spark combines it map-side, so a
+    hot group ships one row per map task; exact copies of a row collapse on
+    their own, and null keys form their own group.  ``order`` must be unique
+    within a group up to copies and hold no nulls.
+    """
+    keys, order, carry = list(keys), list(order), [c for c in carry if c not in keys and c not in order]
+    pick = F.max if descending else F.min
+    won = df.groupBy(*keys).agg(pick(F.struct(*order, *carry)).alias("_first"))
+    return won.select(*keys, *[F.col("_first")[c].alias(c) for c in order + carry])
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
                 rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k inside each ``keys`` group by ``order`` (ties must be broken by ``order``).

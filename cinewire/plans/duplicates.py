@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinewire.functions.minhash import SIGNATURE_SIZE, minhash_signature
 from cinewire.operators.components import connected_components
-from cinewire.operators.relational import keep_first, number_rows
+from cinewire.operators.relational import first_rows, number_rows
 from cinewire.plans.feed import cleaned, distinct_rows, with_fingerprint
 from cinewire.sources.scores_table import SEQ
 from cinewire.sources.tables import read_table
@@ -54,7 +54,7 @@ def near_duplicate_articles(feed: DataFrame, threshold: float = NEAR_DUPLICATE_S
     rows = (cleaned(distinct_rows(feed)).filter(F.col("text").isNotNull() & (F.col("text") != ""))
             .select(*SEQ, "text", F.sha2(F.col("text"), 256).alias("text_id")))
     rows = cut_lineage(rows)
-    firsts = keep_first(rows, ["text_id"], SEQ)
+    firsts = first_rows(rows, ["text_id"], SEQ, ["text"])
     texts = cut_lineage(firsts.select(F.struct(*SEQ).alias("first"), "text_id",
                                       minhash_signature(F.col("text")).alias("sig")))
     bands = SIGNATURE_SIZE // band_rows

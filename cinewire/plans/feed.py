@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinewire.functions.keywords import keyword_matcher
 from cinewire.functions.text import (
     NEUTRAL_SCORE, collapse_white_space, fingerprint, placeholder_score, strip_white_space)
-from cinewire.operators.relational import keep_first, small_rows
+from cinewire.operators.relational import first_rows, small_rows
 from cinewire.sources.scores_table import SEQ, insert_if_absent, new_titles, read_scores
 from cinewire.sources.tables import read_table, table_path
 from cinewire.workspace import cut_lineage
@@ -56,13 +56,17 @@ def content_fingerprints(feed: DataFrame) -> DataFrame:
 
 
 def dedup_by_fingerprint(rows: DataFrame, order: list[str] = SEQ) -> DataFrame:
-    """Within each ticker (null tickers form one group) keep the first row per fingerprint."""
-    return keep_first(with_fingerprint(rows), ["ticker", "fingerprint"], order)
+    """Within each ticker (null tickers form one group) keep the first row per fingerprint.
+
+    Exact copies of a row share its order columns and fingerprint, so they
+    collapse in the same aggregate.
+    """
+    return first_rows(with_fingerprint(rows), ["ticker", "fingerprint"], order, rows.columns)
 
 
 def clean_articles(feed: DataFrame) -> DataFrame:
     """Cleaned articles, dropping those that repeat an earlier one of the same ticker."""
-    rows = cleaned(distinct_rows(feed)).select(*ARTICLE_COLUMNS)
+    rows = cleaned(feed.select(*ARTICLE_COLUMNS))
     return dedup_by_fingerprint(rows).select(*ARTICLE_COLUMNS)
 
 

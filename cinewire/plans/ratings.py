@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinewire.functions.genres import REPORTED_GENRES
 from cinewire.functions.numeric import round_half_even, safe_ratio
-from cinewire.operators.relational import AGE_GROUP_LABELS, age_group, keep_first, rank_within
+from cinewire.operators.relational import AGE_GROUP_LABELS, age_group, rank_within
 from cinewire.operators.similarity import (
     pearson, rated_titles, target_pairs, title_pairs, user_title_cells)
 from cinewire.sources.tables import read_table

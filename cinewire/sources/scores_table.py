@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinewire.operators.relational import keep_first, number_rows
+from cinewire.operators.relational import first_rows, number_rows
 from cinewire.sources.tables import SENTIMENT_SCHEMA, path_exists, read_or_empty
 from cinewire.workspace import cut_lineage, join_path, new_run_dir
 
@@ -39,7 +39,7 @@ def load_time_column(load_time: datetime | str | Column | None) -> Column:
 
 def new_titles(candidates: DataFrame, stored: DataFrame, order: Sequence[str] = SEQ) -> DataFrame:
     """Candidates whose title is not stored, keeping the first row of each title by ``order``."""
-    first = keep_first(candidates, ["title"], order)
+    first = first_rows(candidates, ["title"], order, candidates.columns)
     return first.join(stored.select("title"), "title", "left_anti")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinewire.operators.relational import keep_first
+from cinewire.operators.relational import first_rows
 from cinewire.plans.feed import ARTICLE_COLUMNS, Scorer, cleaned, load_candidates, with_fingerprint
 from cinewire.sources.scores_table import SEQ, append_rows, read_scores, rows_to_append
 from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, path_exists
@@ -67,8 +67,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _new_in_batch(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
                   seen_schema: str) -> DataFrame:
     """Cleaned batch rows that are first of their (ticker, fingerprint) in the whole stream."""
-    rows = with_fingerprint(cleaned(batch.dropDuplicates(SEQ)))
-    first = keep_first(rows, ["ticker", "fingerprint"], ARRIVAL)
+    rows = with_fingerprint(cleaned(batch.select(*ARTICLE_COLUMNS, "arrived_at")))
+    first = first_rows(rows, ["ticker", "fingerprint"], ARRIVAL, rows.columns)
     seen = _earlier(spark, seen_path, batch_id, ["ticker", "fingerprint"], seen_schema)
     if seen is None:
         return first
