@@ -69,12 +69,18 @@ def test_title_stats_batching_and_restart(spark, sf01, scratch):
     assert_same_rows(spark.read.parquet(out + "/title_stats").toPandas(), expected)
 
 
-def test_article_yield_and_dedup_match_sql(spark, sf01):
-    con = duck_connection(sf01)
-    assert_same_rows(SF.stream_article_yield_job(spark, sf01).toPandas(),
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_stream_jobs_match_sql(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    con = duck_connection(folder)
+    assert_same_rows(SF.stream_article_yield_job(spark, folder).toPandas(),
                      con.execute(SS.STREAM_ARTICLE_YIELD_SQL).fetchdf())
-    assert_same_rows(SF.stream_clean_dedup_job(spark, sf01).toPandas(),
+    assert_same_rows(SF.stream_clean_dedup_job(spark, folder).toPandas(),
                      con.execute(SS.STREAM_CLEAN_DEDUP_SQL).fetchdf())
+    assert_same_rows(SR.stream_title_stats_job(spark, folder).toPandas(),
+                     con.execute(SS.STREAM_TITLE_STATS_SQL).fetchdf())
+    assert_same_rows(SR.stream_top_rated_job(spark, folder).toPandas(),
+                     con.execute(SS.STREAM_TOP_RATED_SQL).fetchdf())
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
