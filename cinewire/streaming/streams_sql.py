@@ -5,11 +5,12 @@ each equals a query over all rows; where order matters it is arrival order
 (arrived_at, ticker_pos, source_pos, link_pos).
 """
 
-from cinewire.plans.feed_sql import CLEANED_FEED_SQL, FINGERPRINT, PLACEHOLDER_SCORE
+from cinewire.plans.feed_sql import CLEANED_FEED_SQL, FINGERPRINT, PLACEHOLDER_SCORE, TICKER_MENTIONS_SQL
 from cinewire.plans.ratings_sql import TITLE_RATING_STATS_SQL, TOP_RATED_MOVIES_SQL
 
 STREAM_TITLE_STATS_SQL = TITLE_RATING_STATS_SQL
 STREAM_TOP_RATED_SQL = TOP_RATED_MOVIES_SQL
+STREAM_TICKER_MENTIONS_SQL = TICKER_MENTIONS_SQL
 
 STREAM_ARTICLE_YIELD_SQL = """
 SELECT ticker_pos, source_pos, count(*) AS articles FROM (

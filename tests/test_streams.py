@@ -175,3 +175,11 @@ def test_streams_start_with_an_empty_file(spark, sf01, scratch):
     SF.stream_clean_dedup(spark, file_stream(spark, land, ARTICLE_FEED_SCHEMA, "*.parquet", 1), out2)
     assert_same_rows(SF.read_kept(spark, out2).toPandas(),
                      duck_connection(sf01).execute(SS.STREAM_CLEAN_DEDUP_SQL).fetchdf())
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_ticker_mentions_stream_matches_sql(spark, data_root, folder_name):
+    from cinewire.plans.feed_sql import TICKER_MENTIONS_SQL
+    folder = f"{data_root}/{folder_name}"
+    assert_same_rows(SF.stream_ticker_mentions_job(spark, folder).toPandas(),
+                     duck_connection(folder).execute(TICKER_MENTIONS_SQL).fetchdf())
