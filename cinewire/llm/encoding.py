@@ -14,91 +14,62 @@ import re
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words kept at a time; all are dropped when there are more.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 1_500_000
 # Lower-case Latin letters: one word to the tokenizer, with nothing left to normalise.
 PLAIN_WORD = re.compile(r"[a-zß-öø-ÿ]+")
+# Such a word before other marks, which are cut from it unless an apostrophe comes first.
+WORD_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*)")
 SAMPLES = ("Ab, cd.. don't E=mc2\n\n(x-1)!?  Été über ñandú.", "the end", " a\tb ", "one,two;three 12345 ***", "ça<b>é")
 
 
+class KnownWords(dict):
+    """The ids of each word met so far, as the bytes of an array; a new word is encoded when asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: type):
+        super().__init__()
+        self.tokenizer, self.dtype = tokenizer, dtype
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if PLAIN_WORD.fullmatch(text):
+            text = text if text.isascii() else text.translate(byte_letters())
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(text)], self.dtype).tobytes()
+        elif parts := WORD_AND_MARKS.fullmatch(text):
+            ids = self[parts[1].encode()] + self[parts[2].encode()]
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
-    """Token ids of batches of texts, as one flat array and the number of ids of each text."""
+    """Token ids of texts, as arrays of 16-bit numbers where the vocabulary allows it, else of 32-bit ones."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._forget()
-        samples = pa.array(SAMPLES)
-        whole, by_word = self._encode_whole(samples), self._encode_words(samples)
-        self.by_word = all(np.array_equal(a, b) for a, b in zip(whole, by_word))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(all ids in order, number of ids of each text); a null is an empty text."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        if not self.by_word:
-            return self._encode_whole(texts)
-        # The strings of special tokens are looked up before words are cut, so such texts go whole.
-        special = np.zeros(len(texts), bool)
-        for token in self.tokenizer.get_added_tokens_decoder().values():
-            special |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
-        if not special.any():
-            return self._encode_words(texts)
-        parts = [(self._encode_whole if whole else self._encode_words)(texts.slice(i, 1))
-                 for i, whole in enumerate(special)]
-        return np.concatenate([ids for ids, _ in parts]), np.concatenate([n for _, n in parts])
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
-        flat = np.concatenate([np.array(i, self.dtype) for i in ids]) if ids else np.empty(0, self.dtype)
-        return flat, np.array([len(i) for i in ids], np.int64)
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # White space is dropped, so a space between a letter and other marks changes nothing.
-        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([!-&(-/:-@\[-`{-~])", r"\1 \2")
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        places = self._places(coded.dictionary.to_numpy(zero_copy_only=False))
-        place = places[coded.indices.to_numpy()]
-        sizes = self.sizes[place]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.repeat(self.starts[place] - (ends - sizes), sizes) + np.arange(total)
-        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy()]
-        return self.ids[at], np.diff(bounds)
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(0, self.dtype)
-        self.starts = self.sizes = np.empty(0, np.int64)
-
-    def _places(self, words: np.ndarray) -> np.ndarray:
-        """The place of each word in ``starts`` and ``sizes``, encoding the words not met before."""
+        # The strings of special tokens are looked up before words are cut, so texts with one go whole.
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = KnownWords(self.tokenizer, self.dtype)
+        self.by_word = all(np.array_equal(self._whole(s), self._words(s)) for s in map(str.encode, SAMPLES))
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of one UTF-8 text."""
+        if self.by_word and not any(token in text for token in self.special):
+            return self._words(text)
+        return self._whole(text)
+
+    def _whole(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.dtype)
+
+    def _words(self, text: bytes) -> np.ndarray:
         if len(self.known) > MAX_WORDS:
-            self._forget()
-        known = self.known
-        new = [w for w in words if w not in known]
-        ids = self._encode_each(new)
-        known.update(zip(new, range(len(known), len(known) + len(new))))
-        sizes = np.array([len(i) for i in ids], np.int64)
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((t for i in ids for t in i), self.dtype)])
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-
-    def _encode_each(self, words: list[str]) -> list[list[int]]:
-        model, letters = self.tokenizer.model.tokenize, byte_letters()
-        out: list[list[int] | None] = [
-            [t.id for t in model(w if w.isascii() else w.translate(letters))] if PLAIN_WORD.fullmatch(w) else None
-            for w in words]
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        for i, e in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            out[i] = e.ids
-        return out
+            self.known.clear()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, text.lower().split())), self.dtype)
 
 
 @lru_cache(maxsize=1)

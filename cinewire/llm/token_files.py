@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.llm.encoding import encoder
-from cinewire.llm.text_batches import slices
+from cinewire.llm.text_batches import slices, utf8_texts
 from cinewire.workspace import cut_lineage, join_path
 
 SEQUENCE_LENGTH = 2048
@@ -86,23 +86,23 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sequence_len
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
+        end = np.array([end_id], encode.dtype)
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
         path, writer, docs_file, n_docs = f"{root}/{part:06d}-{uuid.uuid4().hex}.arrow", None, None, 0
         for batch in slices(batches, "text"):
-            ids, sizes = encode.encode(batch.column("text"))
-            ends = np.cumsum(sizes)
-            ids = np.insert(ids, ends, end_id)
+            ids = [part for t in utf8_texts(batch.column("text")) for part in (encode.encode(t), end)]
+            sizes = np.array([len(i) + 1 for i in ids[::2]], np.int64)
             if writer is None:
                 store.create_dir(root)
                 sinks = store.open_output_stream(path), store.open_output_stream(f"{path}.docs")
                 writer = SequenceWriter(sinks[0], encode.dtype, sequence_length)
                 schema = pa.schema([batch.schema.field("doc_id"), ("start", pa.int64()), ("n_tokens", pa.int64())])
                 docs_file = pa.ipc.new_file(sinks[1], schema)
-            starts = writer.total + np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
+            starts = writer.total + np.concatenate([[0], np.cumsum(sizes)[:-1]])
             docs_file.write_batch(pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(starts, pa.int64()), pa.array(sizes + 1, pa.int64())], schema=schema))
-            writer.add(ids)
+                [batch.column("doc_id"), pa.array(starts, pa.int64()), pa.array(sizes)], schema=schema))
+            writer.add(np.concatenate(ids))
             n_docs += batch.num_rows
         if writer is not None:
             writer.close()

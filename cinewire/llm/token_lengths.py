@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.llm.encoding import encoder
-from cinewire.llm.text_batches import slices
+from cinewire.llm.text_batches import utf8_texts
 from cinewire.workspace import cut_lineage
 
 # Lengths are summed in ranges of this many, so that no task needs all lengths.
@@ -30,8 +30,9 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(encode(batch.column("text"))[1])], ["n_tokens"])
+        for batch in batches:
+            sizes = [len(encode(t)) for t in utf8_texts(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["n_tokens"])
 
     return (docs.select("text").mapInArrow(run, "n_tokens long")
             .groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")))
