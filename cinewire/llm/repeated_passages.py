@@ -11,7 +11,7 @@ grouped:
    Each partition makes a count-min sketch of its anchors, kept as its
    non-zero cells; Spark merges the sketches by adding up equal cells.
 2. Only windows whose estimate is two or more are grouped exactly, by a
-   128-bit hash of their words.  The sketch can only overestimate, so no
+   96-bit hash of their words.  The sketch can only overestimate, so no
    repeated window is lost.
 
 The cells counted twice or more are broadcast as one bit each, so their size
@@ -25,17 +25,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinewire.llm.text_batches import slices, utf8_texts
-from cinewire.workspace import join_path, new_run_dir
+from cinewire.workspace import cut_lineage, join_path, new_run_dir
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 20
 # Cells of one row of the sketch; each row becomes a bit map of width / 8 bytes.
 SKETCH_WIDTH = 1 << 27
 SKETCH_ROWS = 2
+# Cells whose bits one task packs together.
+BLOCK_CELLS = 1 << 20
 # Words hashed at a time, so that a very long text needs no more memory.
 PIECE_WORDS = 1 << 18
 
@@ -110,8 +113,13 @@ def repeated_cells(texts: DataFrame, window_words: int, anchor_words: int, width
                     [pa.array(cell.astype(np.int64)), pa.array(np.minimum(count, 2).astype(np.int32))],
                     ["cell", "count"])
 
+    merged = texts.mapInArrow(run, "cell long, count int").groupBy("cell").agg(F.sum("count").alias("count"))
+    return bit_map(merged.filter("count >= 2").select("cell"), SKETCH_ROWS * width)
+
+
+def bit_map(cells: DataFrame, size: int) -> np.ndarray:
+    """``size`` bits, set at the distinct numbers in column ``cell``; the tasks pack them in blocks."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cells of one byte range of the bit map, as its bytes."""
         for batch in batches:
             for block, held in zip(batch.column("block").to_pylist(), batch.column("cells")):
                 bits = np.zeros(BLOCK_CELLS, np.uint8)
@@ -119,12 +127,10 @@ def repeated_cells(texts: DataFrame, window_words: int, anchor_words: int, width
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block], pa.int64()), pa.array([np.packbits(bits).tobytes()])], ["block", "bits"])
 
-    merged = (texts.mapInArrow(run, "cell long, count int").groupBy("cell").agg(F.sum("count").alias("count"))
-              .filter("count >= 2"))
-    blocks = (merged.groupBy(F.floor(F.col("cell") / BLOCK_CELLS).alias("block"))
+    blocks = (cells.groupBy(F.floor(F.col("cell") / BLOCK_CELLS).alias("block"))
               .agg(F.collect_list(F.pmod("cell", F.lit(BLOCK_CELLS)).cast("int")).alias("cells"))
               .mapInArrow(pack, "block long, bits binary"))
-    bits = np.zeros(SKETCH_ROWS * width // 8, np.uint8)
+    bits = np.zeros(size // 8, np.uint8)
     for row in blocks.toLocalIterator():
         at = row["block"] * BLOCK_CELLS // 8
         part = np.frombuffer(row["bits"], np.uint8)[:len(bits) - at]
@@ -132,8 +138,9 @@ def repeated_cells(texts: DataFrame, window_words: int, anchor_words: int, width
     return bits
 
 
-# Cells whose bits one task packs together.
-BLOCK_CELLS = 1 << 20
+def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which of the numbers ``places`` are set in a bit map."""
+    return (bits[places >> np.uint64(3)] >> (7 - (places & np.uint64(7)))) & 1 == 1
 
 
 def text_key(text: Column) -> Column:
@@ -141,31 +148,34 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("text_key")
 
 
-def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS,
-                     width: int = SKETCH_WIDTH) -> DataFrame:
-    """(text_key, starts): for each text of ``docs``, the word indexes where a repeated window starts."""
-    spark = docs.sparkSession
-    texts = docs.select("text")
-    bits = spark.sparkContext.broadcast(repeated_cells(texts, window_words, anchor_words, width))
+def hot_windows(text: bytes, bits: np.ndarray, window_words: int, anchor_words: int,
+                width: int) -> Iterator[tuple[int, WordRuns, np.ndarray]]:
+    """(index of the first word, runs, window starts among them) of windows that the sketch takes as repeated."""
+    for at, runs in pieces(text, window_words):
+        grams, chosen = anchors(runs, window_words, anchor_words)
+        hot = np.ones(len(grams), bool)
+        for cell in cells(grams, width):
+            hot &= is_set(bits, cell)
+        starts = np.flatnonzero(hot[chosen])
+        if len(starts):
+            yield at, runs, starts
+
 
+def repeated_windows(docs: DataFrame, bits: Broadcast, window_words: int, anchor_words: int,
+                     width: int) -> DataFrame:
+    """(text_key, starts): for each text of ``docs``, the word indexes where a repeated window starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            out = []
+            # Copies of a text in one batch give their windows once, with their number.
             keys = batch.column("text_key").dictionary_encode()
             copies = np.bincount(keys.indices.to_numpy(), minlength=len(keys.dictionary))
             first = np.unique(keys.indices.to_numpy(), return_index=True)[1]
-            texts = utf8_texts(batch.column("text").take(pa.array(first)))
-            for key, text in enumerate(texts):
-                for at, runs in pieces(text, window_words):
-                    grams, chosen = anchors(runs, window_words, anchor_words)
-                    hot = np.ones(len(grams), bool)
-                    for cell in cells(grams, width):
-                        hot &= (bits.value[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7)))) & 1 == 1
-                    start = np.flatnonzero(hot[chosen])
-                    if len(start):
-                        out.append((runs.hashes(window_words, 0)[start].view(np.int64),
-                                    runs.hashes(window_words, 1)[start].view(np.int64),
-                                    np.full(len(start), key, np.int32), (start + at).astype(np.int32)))
+            out = []
+            for key, text in enumerate(utf8_texts(batch.column("text").take(pa.array(first)))):
+                for at, runs, starts in hot_windows(text, bits.value, window_words, anchor_words, width):
+                    out.append((runs.hashes(window_words, 0)[starts].view(np.int64),
+                                (runs.hashes(window_words, 1)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                                np.full(len(starts), key, np.int32), (starts + at).astype(np.int32)))
             if out:
                 h1, h2, key, start = (np.concatenate(c) for c in zip(*out))
                 yield pa.RecordBatch.from_arrays(
@@ -173,12 +183,12 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_w
                      pa.array(copies[key].astype(np.int32))], ["h1", "h2", "text_key", "start", "copies"])
 
     # Grouped and then looked up again, so written once rather than hashed twice.
-    path = join_path(new_run_dir(spark, "repeated-passages"), "windows")
-    (docs.select("text", text_key(F.col("text")))
-     .mapInArrow(run, "h1 long, h2 long, text_key binary, start int, copies int").write.parquet(path))
-    windows = spark.read.parquet(path)
+    path = join_path(new_run_dir(docs.sparkSession, "repeated-passages"), "windows")
+    (docs.select("text", "text_key")
+     .mapInArrow(run, "h1 long, h2 int, text_key binary, start int, copies int").write.parquet(path))
+    windows = docs.sparkSession.read.parquet(path)
     repeated = windows.groupBy("h1", "h2").agg(F.sum("copies").alias("n")).filter("n >= 2").select("h1", "h2")
-    return (windows.join(repeated, ["h1", "h2"], "left_semi")
+    return (windows.drop("copies").join(repeated, ["h1", "h2"], "left_semi")
             .groupBy("text_key").agg(F.collect_set("start").alias("starts")))
 
 
@@ -194,28 +204,47 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     Columns besides ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select("doc_id", "text")
-    found = repeated_windows(docs, window_words, anchor_words, width)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells_seen = repeated_cells(docs.select("text"), window_words, anchor_words, width)
+    bits = docs.sparkSession.sparkContext.broadcast(cells_seen)
+    keyed = docs.withColumn("text_key", text_key(F.col("text")))
+
+    found = cut_lineage(repeated_windows(keyed, bits, window_words, anchor_words, width))
+    place = F.pmod(F.xxhash64("text_key"), F.lit(width))
+    touched = docs.sparkSession.sparkContext.broadcast(bit_map(found.select(place.alias("cell")).distinct(), width))
+
+    def choose(wanted: bool) -> callable:
+        """Rows whose text is, or is not, among those with repeated windows; a few others may be taken for them."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hit = is_set(touched.value, batch.column("place").to_numpy().astype(np.uint64))
+                yield batch.filter(pa.array(hit == wanted))
+        return run
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
             for text, starts in zip(utf8_texts(batch.column("text")), batch.column("starts")):
                 words = text.split()
-                cover = np.zeros(len(words) + 1, np.int64)
+                n_words = len(words)
                 if starts.is_valid:
+                    cover = np.zeros(n_words + 1, np.int64)
                     start = starts.values.to_numpy()
-                    np.add.at(cover, start, 1)
-                    np.add.at(cover, start + window_words, -1)
+                    cover[start] += 1
+                    cover[start + window_words] -= 1
                     gone = np.cumsum(cover[:-1]) > 0
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
-                counts.append(len(cover) - 1)
-                removed.append(len(cover) - 1 - len(words))
+                counts.append(n_words)
+                removed.append(n_words - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
+    # Only texts with repeated windows need the join; the others are not shuffled.
+    placed = keyed.withColumn("place", place)
+    joined = (placed.mapInArrow(choose(True), placed.schema).join(found, "text_key", "left")
+              .select("doc_id", "text", "starts"))
+    others = (placed.mapInArrow(choose(False), placed.schema)
+              .select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts")))
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.withColumn("text_key", text_key(F.col("text"))).join(found, "text_key", "left")
-            .select("doc_id", "text", "starts")
-            .mapInArrow(run, f"doc_id {doc_id}, n_words long, n_removed long, kept string"))
+    return joined.union(others).mapInArrow(remove, f"doc_id {doc_id}, n_words long, n_removed long, kept string")
