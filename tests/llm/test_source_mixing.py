@@ -21,7 +21,9 @@ def test_mixture_meets_targets_and_repeats(spark):
     for source in ("web", "books", None):
         own = [r for r in rows if r.source == source]
         assert sum(r["size"] for r in own) == own[0].source_size
-        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 0.01 * own[0].target + 100
+        # The threshold stands beside one document at most, which is taken or left whole.
+        largest = max(r["size"] for r in own)
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= largest / 2 + 100
     mixed = mix_sources(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
 
