@@ -43,8 +43,10 @@ def pearson(pairs: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y") -
         F.covar_pop(x, y).alias("_cov"),
         F.stddev_pop(x).alias("_sx"),
         F.stddev_pop(y).alias("_sy"),
+        # Merged deviations of equal values may come out just above zero, so the values themselves decide.
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varied"),
     )
-    defined = (F.col("co_occurrence") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    defined = F.col("_varied") & (F.col("_sx") > 0) & (F.col("_sy") > 0)
     score = F.when(defined, F.round(F.col("_cov") / (F.col("_sx") * F.col("_sy")), SCORE_DECIMALS))
     return stats.select(*keys, score.alias("score"), "co_occurrence")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinewire.plans.exports import load_staged_lines, read_counts, stage_lines
 from cinewire.sources.tables import DATASET_FILES_SCHEMA
-from cinewire.streaming.runner import file_stream, start
+from cinewire.streaming.runner import start, table_stream
 from cinewire.workspace import join_path, new_run_dir
 
 
@@ -41,6 +41,6 @@ def stream_rating_exports(spark: SparkSession, files_stream: DataFrame, out_dir:
 
 def stream_rating_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "rating-exports-stream")
-    stream = file_stream(spark, folder, DATASET_FILES_SCHEMA, "dataset_files.parquet")
+    stream = table_stream(spark, folder, "dataset_files", DATASET_FILES_SCHEMA)
     stream_rating_exports(spark, stream, out)
     return read_counts(spark, join_path(out, "tables"))

@@ -21,7 +21,7 @@ from cinewire.plans.feed import (
     ARTICLE_COLUMNS, Scorer, cleaned, load_candidates, ticker_matches, with_fingerprint)
 from cinewire.sources.scores_table import SEQ, append_rows, read_scores, rows_to_append
 from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, path_exists
-from cinewire.streaming.runner import file_stream, start
+from cinewire.streaming.runner import start, table_stream
 from cinewire.workspace import join_path, new_run_dir
 
 ARRIVAL = ["arrived_at", *SEQ]
@@ -155,7 +155,7 @@ def ingest_feed_stream(spark: SparkSession, feed_stream: DataFrame, table: str,
 # ---------------------------------------------------------------- jobs over a folder
 
 def feed_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, ARTICLE_FEED_SCHEMA, "article_feed.parquet")
+    return table_stream(spark, folder, "article_feed", ARTICLE_FEED_SCHEMA)
 
 
 def stream_article_yield_job(spark: SparkSession, folder: str) -> DataFrame:

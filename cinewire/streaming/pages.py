@@ -17,7 +17,7 @@ from cinewire.operators.relational import small_rows
 from cinewire.plans.crawl import MAX_SOURCES, SOURCE_COLUMNS, _source_of, article_columns
 from cinewire.sources.pages import resolve_pages
 from cinewire.sources.tables import WEB_PAGES_SCHEMA, path_exists, read_table
-from cinewire.streaming.runner import file_stream, start
+from cinewire.streaming.runner import start, table_stream
 from cinewire.workspace import join_path, new_run_dir
 
 LOG_COLUMNS = ["url", "fetched_at", "source_pos", "has_container", "title", "text"]
@@ -58,6 +58,6 @@ def current_articles(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_extract_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "extract-pages-stream")
-    stream = file_stream(spark, folder, WEB_PAGES_SCHEMA, "web_pages.parquet")
+    stream = table_stream(spark, folder, "web_pages", WEB_PAGES_SCHEMA)
     stream_extract_pages(spark, stream, read_table(spark, folder, "news_sources"), out)
     return current_articles(spark, out)

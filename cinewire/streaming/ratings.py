@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinewire.functions.numeric import safe_ratio
 from cinewire.plans.ratings import MIN_RATINGS, TOP_RATED_K
 from cinewire.sources.tables import RATINGS_SCHEMA, read_table
-from cinewire.streaming.runner import file_stream, start
+from cinewire.streaming.runner import start, table_stream
 from cinewire.workspace import join_path, new_run_dir
 
 
@@ -62,7 +62,7 @@ def stream_top_rated(spark: SparkSession, ratings_stream: DataFrame, movies: Dat
 def stream_title_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's ratings file through the per-title statistics and return the final table."""
     out = new_run_dir(spark, "title-stats-stream")
-    stream = file_stream(spark, folder, RATINGS_SCHEMA, "ratings.parquet")
+    stream = table_stream(spark, folder, "ratings", RATINGS_SCHEMA)
     stream_title_stats(spark, stream, read_table(spark, folder, "movies"), out)
     return spark.read.schema(STATS_SCHEMA).parquet(join_path(out, "title_stats"))
 
@@ -70,6 +70,6 @@ def stream_title_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_top_rated_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's ratings file through the top-rated list and return the final list."""
     out = new_run_dir(spark, "top-rated-stream")
-    stream = file_stream(spark, folder, RATINGS_SCHEMA, "ratings.parquet")
+    stream = table_stream(spark, folder, "ratings", RATINGS_SCHEMA)
     stream_top_rated(spark, stream, read_table(spark, folder, "movies"), out)
     return spark.read.schema(STATS_SCHEMA).parquet(join_path(out, "top_rated"))

@@ -18,6 +18,12 @@ from cinewire.workspace import join_path
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream; the table may be one file or a folder of part files."""
+    # Braces make the path a pattern that matches it alone; streams take a single file only by a pattern.
+    return file_stream(spark, join_path(folder, f"{{{name}.parquet}}"), schema)
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream (optionally only names matching ``file_glob``)."""

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinewire.operators.components import connected_components
+from cinewire.operators.similarity import pearson
 from cinewire.operators.relational import attach_each, keep_first, number_rows, small_rows
 from cinewire.plans import ratings as R
 
@@ -53,3 +54,12 @@ def test_scans_read_only_needed_columns(spark, sf01):
     plan = R.mean_age_by_occupation_job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<age:int,occupation:string>" in plan
     assert "IsNotNull(occupation)" in plan
+
+
+def test_constant_ratings_have_no_score(spark):
+    # 10 / 3 has no exact binary form, so merged deviations of it need not be exactly zero.
+    pairs = spark.range(0, 4000, 1, 16).select(
+        (F.col("id") % 2).alias("title"), F.lit(10.0 / 3).alias("x"), (F.col("id") % 5).cast("double").alias("y"))
+    flipped = pairs.select((F.col("title") + 2).alias("title"), F.col("y").alias("x"), F.col("x").alias("y"))
+    rows = pearson(pairs.union(flipped), ["title"]).collect()
+    assert len(rows) == 4 and all(r.score is None for r in rows)

@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cinewire.plans import crawl as C
@@ -24,8 +25,7 @@ from tests.compare import assert_same_rows, duck_connection
 def land_in_files(spark, df, folder, order_col, parts):
     """Write ``df`` as ``parts`` files in ``order_col`` order with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
-    ranked = df.withColumn("_bucket", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*order_col)))
+    ranked = df.withColumn("_bucket", F.ntile(parts).over(Window.orderBy(*order_col)))
     pdf = ranked.toPandas()
     base = datetime.datetime(2025, 1, 1).timestamp()
     paths = []
@@ -183,3 +183,13 @@ def test_ticker_mentions_stream_matches_sql(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     assert_same_rows(SF.stream_ticker_mentions_job(spark, folder).toPandas(),
                      duck_connection(folder).execute(TICKER_MENTIONS_SQL).fetchdf())
+
+
+@pytest.mark.parametrize("job", [SR.stream_title_stats_job, SF.stream_article_yield_job, SF.stream_clean_dedup_job])
+def test_tables_of_several_files_are_read_whole(spark, data_root, scratch, job):
+    small = os.path.join(data_root, "sf0.001")
+    for name in ("ratings", "movies", "article_feed"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    whole, parts = job(spark, small), job(spark, scratch)
+    assert whole.count() > 0
+    assert whole.exceptAll(parts).count() == parts.exceptAll(whole).count() == 0
