@@ -23,10 +23,12 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SPACES = r"[\x20\x09-\x0D]+"
-SYMBOLS = r"[#*$%&|<>]"
+SYMBOLS = r"#*$%&|<>"
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Character classes: capitals, digits, white space, punctuation, symbols; all others are the last class.
-CHARACTER_CLASSES = (r"\p{Lu}", r"\p{Nd}", r"[\x20\x09-\x0D]", r"[.,;:?'\"()\-]", r"[!#*$%&|<>=+/\\@_~^{}\[\]]")
+# Character classes beside white space; all characters in none of them are one more class.
+CHARACTER_CLASSES = {"capitals": r"\p{Lu}", "digits": r"\p{Nd}", "punctuation": r".,;:?'\"()\-",
+                     "signs": r"!#*$%&|<>=+/\\@_~^{}\[\]"}
 # The five most frequent function words of English, German, French and Spanish.
 FREQUENT_WORDS = ("the", "of", "and", "to", "in", "der", "die", "und", "den", "la", "de", "le", "et", "les", "que",
                   "el", "en")
@@ -36,67 +38,64 @@ MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.2
 
 
-def word_list(text: Column) -> Column:
-    """Runs of anything but ASCII white space, as an array."""
-    return F.filter(F.split(text, SPACES), lambda w: w != "")
+def without(text: Column, characters: str) -> Column:
+    """``text`` without the characters of a class, given as the inside of its brackets."""
+    return F.regexp_replace(text, f"[{characters}]+", "")
 
 
-def with_counts(docs: DataFrame) -> DataFrame:
-    """Add ``_words``, ``_lines`` and the plain counts of ``text`` to ``docs``, in a struct ``_counts``.
+def with_histograms(docs: DataFrame) -> DataFrame:
+    """Add ``words``, ``marks``, ``word_chars`` and two histograms to ``docs``, whose ``text`` is not null.
+
+    ``words`` are the runs of anything but ASCII white space, ``marks`` the
+    characters of ``CHARACTER_CLASSES``.  The histograms ``classes`` and
+    ``common`` are arrays of shares, null for a text without characters or words.
 
-    A null text counts as an empty one.
+    Counts are columns of their own, not fields: Spark would repeat the work behind a field for each use of it.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    all_marks = "".join(CHARACTER_CLASSES.values())
+    frequent = rf"(?<!\S)({'|'.join(FREQUENT_WORDS)})(?=[.,;:!?]*(?:\s|\z))"
+    docs = docs.withColumns({"words": F.array_remove(F.split("text", SPACES), ""),
+                             "marks": without(F.col("text"), "^" + all_marks),
+                             "frequent": F.regexp_extract_all("text", F.lit(frequent), F.lit(1)),
+                             "n_chars": F.length("text")})
     docs = docs.withColumns({
-        "_words": word_list(text),
-        "_lines": F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))})
-    docs = docs.withColumn("_runs", F.when(
-        F.size("_words") > REPEAT_WINDOW,
-        F.transform(F.sequence(F.lit(1), F.size("_words") - (REPEAT_WINDOW - 1)),
-                    lambda i: F.xxhash64(F.slice("_words", i, REPEAT_WINDOW)))))
+        "word_chars": F.length(F.array_join("words", "")), "n_words": F.size("words"),
+        **{name: F.length("marks") - F.length(without(F.col("marks"), inside))
+           for name, inside in CHARACTER_CLASSES.items()},
+        # One expression over all words: written out for each, it makes methods too long for the JVM to compile.
+        "of_word": F.transform(F.array(*map(F.lit, FREQUENT_WORDS)), lambda word: F.size("frequent") - F.size(
+            F.array_remove(F.col("frequent"), word)))})
+    docs = docs.withColumn("of_class", F.array(*CHARACTER_CLASSES, F.col("n_chars") - F.col("word_chars")))
+    return docs.withColumns({"classes": shares("of_class", "n_chars"), "common": shares("of_word", "n_words")})
+
+
+def shares(counts: str, total: str) -> Column:
+    """An array of counts and the rest of ``total`` as shares of it; null if ``total`` is 0."""
+    rest = F.col(total) - F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+    return F.when(F.col(total) > 0, F.transform(F.concat(counts, F.array(rest)), lambda c: c / F.col(total)))
+
+
+def with_repeats(docs: DataFrame) -> DataFrame:
+    """Add ``n_dup_lines`` and ``n_repeat_words`` to ``docs``, which has ``text`` and ``words``."""
+    docs = docs.withColumn("lines", F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+    docs = docs.withColumn("runs", F.when(F.size("words") > REPEAT_WINDOW, F.slice(
+        F.transform("words", lambda word, i: F.xxhash64(
+            word, *[F.get(F.col("words"), i + k) for k in range(1, REPEAT_WINDOW)])),
+        F.lit(1), F.size("words") - (REPEAT_WINDOW - 1))))
     # Only texts with a repeated run need to know where it stands.
-    docs = docs.withColumn("_sorted", F.when(
-        F.size(F.array_distinct("_runs")) < F.size("_runs"),
-        F.array_sort(F.transform("_runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))))
-    runs = F.col("_sorted")
-    repeated = F.filter(runs, lambda r, i: F.coalesce(F.get(runs, i - 1)["run"] == r["run"], F.lit(False)) | F.coalesce(
-        F.get(runs, i + 1)["run"] == r["run"], F.lit(False)))
-    docs = docs.withColumn("_repeated", F.array_sort(F.transform(repeated, lambda r: r["at"])))
+    docs = docs.withColumn("ordered", F.when(
+        F.size(F.array_distinct("runs")) < F.size("runs"),
+        F.sort_array(F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))))
+    ordered = F.col("ordered")
+    repeated = F.filter(ordered, lambda r, i: F.coalesce(F.get(ordered, i - 1)["run"] == r["run"], F.lit(False))
+                        | F.coalesce(F.get(ordered, i + 1)["run"] == r["run"], F.lit(False)))
     covered = F.aggregate(
-        F.col("_repeated"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+        F.sort_array(F.transform(repeated, lambda r: r["at"])), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda acc, at: F.struct((acc["n"] + at + REPEAT_WINDOW - F.greatest(acc["end"], at)).alias("n"),
                                  (at + REPEAT_WINDOW).alias("end")),
         lambda acc: acc["n"])
-    counts = F.struct(
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, SPACES, "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
-    return docs.withColumn("_counts", counts).drop("_lines", "_runs", "_sorted", "_repeated", "_words")
-
-
-def shares(counts: list[Column], total: Column) -> Column:
-    """Counts and the rest of ``total`` as shares of it; null if ``total`` is 0."""
-    known = F.array(*[c.cast("double") for c in counts])
-    rest = total - F.aggregate(known, F.lit(0.0), lambda a, b: a + b)
-    return F.when(total > 0, F.transform(F.concat(known, F.array(rest.cast("double"))), lambda c: c / total))
-
-
-def histograms(text: Column) -> dict[str, Column]:
-    """The character-class and frequent-word shares of a text."""
-    text = F.coalesce(text, F.lit(""))
-    classes = [F.regexp_count(text, F.lit(c)) for c in CHARACTER_CLASSES]
-    frequent = F.regexp_extract_all(text, F.lit(rf"(?<!\S)({'|'.join(FREQUENT_WORDS)})(?=[.,;:!?]*(?:\s|\z))"), F.lit(1))
-    return {"_classes": shares(classes, F.length(text)), "_frequent": frequent,
-            "_n_words": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))}
-
-
-def with_histograms(docs: DataFrame) -> DataFrame:
-    """Add ``_classes`` and ``_common``, the two histograms of ``text``, to ``docs``."""
-    docs = docs.withColumns(histograms(F.col("text")))
-    of_word = [F.size("_frequent") - F.size(F.array_remove("_frequent", word)) for word in FREQUENT_WORDS]
-    return docs.withColumn("_common", shares(of_word, F.col("_n_words"))).drop("_frequent", "_n_words")
+    return docs.withColumns({"n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+                             "n_repeat_words": F.coalesce(covered, F.lit(0))})
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -109,42 +108,52 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """(_lang, _class_ref, _common_ref): the mean histograms of each language's documents, each counting alike."""
-    def mean(column: str, n: int) -> Column:
-        return F.array(*[F.coalesce(F.avg(F.col(column)[i]), F.lit(0.0)) for i in range(n)])
-
-    return (with_histograms(docs.select("lang", "text")).groupBy(F.col("lang").alias("_lang"))
-            .agg(mean("_classes", len(CHARACTER_CLASSES) + 1).alias("_class_ref"),
-                 mean("_common", len(FREQUENT_WORDS) + 1).alias("_common_ref")))
+    """(ref_lang, class_ref, common_ref): the mean histograms of each language's documents, each counting alike."""
+    n_classes, n_common = len(CHARACTER_CLASSES) + 2, len(FREQUENT_WORDS) + 1
+    texts = docs.select("lang", F.coalesce("text", F.lit("")).alias("text"))
+    # A text of white space alone has classes but no words.
+    both = F.concat("classes", F.coalesce("common", F.array_repeat(F.lit(None).cast("double"), n_common)))
+    means = (with_histograms(texts).select("lang", F.posexplode(both).alias("place", "share"))
+             .groupBy("lang", "place").agg(F.coalesce(F.avg("share"), F.lit(0.0)).alias("mean"))
+             .groupBy(F.col("lang").alias("ref_lang"))
+             .agg(F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("means")))
+    return means.select("ref_lang", F.slice("means", 1, n_classes).alias("class_ref"),
+                        F.slice("means", n_classes + 1, n_common).alias("common_ref"))
+
+
+def judged(docs: DataFrame) -> DataFrame:
+    """(row, quality): each row of ``docs`` as a struct, and the struct that ``with_verdict`` adds."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", F.coalesce("text", F.lit("")).alias("text"))
+    measured = (with_repeats(with_histograms(rows))
+                .withColumn("n_symbols", F.length("marks") - F.length(without(F.col("marks"), SYMBOLS)))
+                .join(broadcast_if_small(language_references(docs)), F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+                .withColumns({"character_distance": distance(F.col("classes"), F.col("class_ref")),
+                              "word_distance": distance(F.col("common"), F.col("common_ref"))}))
+    n_words = F.col("n_words")
+    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words").cast("long") > MAX_REPEATED_PERCENT * n_words)
+    unlike = ((F.col("n_chars") >= MIN_CHARS_JUDGED) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)
+              | (n_words >= MIN_WORDS_JUDGED) & (F.col("word_distance") > MAX_WORD_DISTANCE))
+    # The task's number changes nothing, but as it is not a function of the row, Spark leaves a filter on the
+    # verdict above this projection instead of copying all the expressions into the filter.
+    kept = ~failed & ~F.coalesce(unlike, F.lit(False)) & (F.spark_partition_id() >= 0)
+    return measured.select("row", F.struct(
+        *[F.col(c).cast("long").alias(c) for c in COUNTS], failed.alias("base_failed"), "character_distance",
+        "word_distance", kept.alias("kept")).alias("quality"))
 
 
 def with_verdict(docs: DataFrame) -> DataFrame:
     """Add a struct ``_quality`` to every row of ``docs``, which has ``text`` and ``lang``, either of them null.
 
-    Its fields are the counts of ``with_counts``, ``base_failed`` (too few
-    words or too many repeated), ``character_distance`` and ``word_distance``
-    (null for a text without characters or words) and ``kept``.  Rows without a
-    language are a language of their own.  All columns and repeated rows stay.
+    Its fields are the ``COUNTS``, ``base_failed`` (too few words or too many
+    repeated), ``character_distance`` and ``word_distance`` (null for a text
+    without characters or words) and ``kept``.  A null text counts as an empty
+    one, and rows without a language are a language of their own.  All columns
+    and repeated rows stay, but for an older ``_quality``, which is replaced.
     """
-    references = broadcast_if_small(language_references(docs))
-    judged = (with_histograms(with_counts(docs))
-              .join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-              .withColumns({"_class_distance": distance(F.col("_classes"), F.col("_class_ref")),
-                            "_word_distance": distance(F.col("_common"), F.col("_common_ref"))}))
-    n_words, repeated = F.col("_counts.n_words"), F.col("_counts.n_repeat_words")
-    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-    unlike = ((F.length("text") >= MIN_CHARS_JUDGED) & (F.col("_class_distance") > MAX_CHARACTER_DISTANCE)
-              | (n_words >= MIN_WORDS_JUDGED) & (F.col("_word_distance") > MAX_WORD_DISTANCE))
-    kept = ~failed & ~F.coalesce(unlike, F.lit(False))
-    # The task's number changes nothing, but as it is not a function of the row, Spark leaves a filter on the
-    # verdict above this projection instead of copying all the expressions into the filter.
-    kept = kept & (F.spark_partition_id() >= 0)
-    return judged.select(*docs.columns, F.struct(
-        "_counts.*", failed.alias("base_failed"), F.col("_class_distance").alias("character_distance"),
-        F.col("_word_distance").alias("word_distance"),
-        kept.alias("kept")).alias("_quality"))
+    return judged(docs).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "_quality"],
+                               F.col("quality").alias("_quality"))
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their own columns."""
-    return with_verdict(docs).filter("_quality.kept").select(*docs.columns)
+    return judged(docs).filter("quality.kept").select("row.*")
