@@ -1,13 +1,13 @@
 """Quality rules that compare a document's make-up with that of its language.
 
 For each document two histograms are taken: its characters by class, and its
-frequent function words against all others.  Their references are the mean
-histograms of all documents of the same language.  A document is rejected
-when the Jensen-Shannon distance between its histogram and the reference is
-too large.  Short documents vary too much to be judged, so each distance
-counts only from a minimum length on.  Two plain rules come first: a document
-needs ``MIN_WORDS`` words, and runs of words that repeat within it may cover at
-most ``MAX_REPEATED_PERCENT`` of them.
+frequent function words against all others.  Their references are fixed mean
+histograms of clean texts in the same language, so that a verdict does not
+depend on the other documents.  A document is rejected when the Jensen-Shannon
+distance between its histogram and the reference is too large.  Short documents
+vary too much to be judged, so each distance counts only from a minimum length
+on.  Two plain rules come first: a document needs ``MIN_WORDS`` words, and runs
+of words that repeat within it may cover at most ``MAX_REPEATED_PERCENT`` of them.
 
 Everything is a built-in Spark expression.
 """
@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinewire.llm.small_tables import broadcast_if_small
-
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -37,6 +35,24 @@ MIN_WORDS_JUDGED = 100
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.2
 
+References = dict[str, tuple[list[float], list[float]]]
+# By language, the shares of CHARACTER_CLASSES, white space and other characters, and those of FREQUENT_WORDS and other
+# words, as ``language_references`` gives them for clean texts.
+REFERENCES: References = {
+    "de": ([0.0146, 0.0006, 0.0233, 0.0, 0.1537, 0.8077],
+           [0.0003, 0.0001, 0.0001, 0.0, 0.0173, 0.0545, 0.0338, 0.0234, 0.0148, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0,
+            0.0, 0.0035, 0.8522]),
+    "en": ([0.0153, 0.0021, 0.0253, 0.0001, 0.1652, 0.792],
+           [0.0572, 0.0332, 0.0244, 0.0186, 0.0126, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0,
+            0.0028, 0.851]),
+    "es": ([0.0154, 0.0045, 0.025, 0.0001, 0.1606, 0.7945],
+           [0.0004, 0.0001, 0.0001, 0.0001, 0.0, 0.0001, 0.0, 0.0001, 0.0, 0.0318, 0.0549, 0.0001, 0.0, 0.0,
+            0.0219, 0.0183, 0.0146, 0.8573]),
+    "fr": ([0.0161, 0.0017, 0.0254, 0.0001, 0.165, 0.7918],
+           [0.0004, 0.0002, 0.0001, 0.0001, 0.0001, 0.0, 0.0, 0.0, 0.0, 0.0337, 0.0559, 0.0235, 0.0184,
+            0.0141, 0.0066, 0.0, 0.0105, 0.8363]),
+}
+
 
 def without(text: Column, characters: str) -> Column:
     """``text`` without the characters of a class, given as the inside of its brackets."""
@@ -107,28 +123,48 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame) -> DataFrame:
-    """(ref_lang, class_ref, common_ref): the mean histograms of each language's documents, each counting alike."""
-    n_classes, n_common = len(CHARACTER_CLASSES) + 2, len(FREQUENT_WORDS) + 1
-    texts = docs.select("lang", F.coalesce("text", F.lit("")).alias("text"))
-    # A text of white space alone has classes but no words.
-    both = F.concat("classes", F.coalesce("common", F.array_repeat(F.lit(None).cast("double"), n_common)))
-    means = (with_histograms(texts).select("lang", F.posexplode(both).alias("place", "share"))
-             .groupBy("lang", "place").agg(F.coalesce(F.avg("share"), F.lit(0.0)).alias("mean"))
-             .groupBy(F.col("lang").alias("ref_lang"))
-             .agg(F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("means")))
-    return means.select("ref_lang", F.slice("means", 1, n_classes).alias("class_ref"),
-                        F.slice("means", n_classes + 1, n_common).alias("common_ref"))
+def language_references(docs: DataFrame) -> References:
+    """The mean histograms of each language's documents, each counting alike, in the form of ``REFERENCES``.
+
+    For clean texts only, each of them once: what is in ``docs`` becomes the measure of other documents.
+    """
+    def means(histogram: str, size: int) -> Column:
+        return F.array(*[F.avg(F.col(histogram)[i]) for i in range(size)]).alias(histogram)
+
+    texts = docs.select("lang", "text").filter("lang is not null").filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    rows = with_histograms(texts).groupBy("lang").agg(
+        means("classes", len(CHARACTER_CLASSES) + 2), means("common", len(FREQUENT_WORDS) + 1)).collect()
+    return {r.lang: (r.classes, r.common) for r in rows}
+
+
+def with_distances(docs: DataFrame, references: References) -> DataFrame:
+    """Add ``character_distance`` and ``word_distance`` to ``docs``, which has ``lang`` and both histograms.
+
+    Without a reference for its language, a text's white space counts as other characters, because not every script
+    parts words by it, and its characters are compared with the mean of all references; its words are not compared.
+    """
+    n = len(CHARACTER_CLASSES)
+    classes = F.col("classes")
+    of_all = [sum(shares) / len(references) for shares in zip(*[of_classes for of_classes, _ in references.values()])]
+    any_lang = [*of_all[:n], 0.0, of_all[n] + of_all[n + 1]]
+    has_reference = F.coalesce(F.col("lang").isin(*references), F.lit(False))
+
+    def reference(place: int) -> Column:
+        return F.try_element_at(F.create_map(*[
+            value for lang, shares in references.items() for value in (F.lit(lang), F.lit(shares[place]))]), F.col("lang"))
+
+    compared = F.when(has_reference, classes).otherwise(
+        F.concat(F.slice(classes, 1, n), F.array(F.lit(0.0), classes[n] + classes[n + 1])))
+    return docs.withColumns({
+        "character_distance": distance(compared, F.coalesce(reference(0), F.lit(any_lang))),
+        "word_distance": distance(F.col("common"), reference(1))})
 
 
-def judged(docs: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, references: References) -> DataFrame:
     """(row, quality): each row of ``docs`` as a struct, and the struct that ``with_verdict`` adds."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", F.coalesce("text", F.lit("")).alias("text"))
-    measured = (with_repeats(with_histograms(rows))
-                .withColumn("n_symbols", F.length("marks") - F.length(without(F.col("marks"), SYMBOLS)))
-                .join(broadcast_if_small(language_references(docs)), F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
-                .withColumns({"character_distance": distance(F.col("classes"), F.col("class_ref")),
-                              "word_distance": distance(F.col("common"), F.col("common_ref"))}))
+    measured = with_distances(with_repeats(with_histograms(rows)), references).withColumn(
+        "n_symbols", F.length("marks") - F.length(without(F.col("marks"), SYMBOLS)))
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words").cast("long") > MAX_REPEATED_PERCENT * n_words)
     unlike = ((F.col("n_chars") >= MIN_CHARS_JUDGED) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)
@@ -141,19 +177,19 @@ def judged(docs: DataFrame) -> DataFrame:
         "word_distance", kept.alias("kept")).alias("quality"))
 
 
-def with_verdict(docs: DataFrame) -> DataFrame:
+def with_verdict(docs: DataFrame, references: References = REFERENCES) -> DataFrame:
     """Add a struct ``_quality`` to every row of ``docs``, which has ``text`` and ``lang``, either of them null.
 
     Its fields are the ``COUNTS``, ``base_failed`` (too few words or too many
     repeated), ``character_distance`` and ``word_distance`` (null for a text
-    without characters or words) and ``kept``.  A null text counts as an empty
-    one, and rows without a language are a language of their own.  All columns
+    without characters or words, the latter also for a language that is not in
+    ``references``) and ``kept``.  A null text counts as an empty one.  All columns
     and repeated rows stay, but for an older ``_quality``, which is replaced.
     """
-    return judged(docs).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "_quality"],
-                               F.col("quality").alias("_quality"))
+    return judged(docs, references).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "_quality"],
+                                           F.col("quality").alias("_quality"))
 
 
-def drop_low_quality(docs: DataFrame) -> DataFrame:
+def drop_low_quality(docs: DataFrame, references: References = REFERENCES) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their own columns."""
-    return judged(docs).filter("quality.kept").select("row.*")
+    return judged(docs, references).filter("quality.kept").select("row.*")

@@ -1,17 +1,20 @@
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cinewire.llm.divergence_rules import drop_low_quality, with_verdict
+from cinewire.llm.divergence_rules import drop_low_quality, language_references, with_verdict
 from cinewire.llm.kernel_quality import quality_scores
-from tests.llm.rows import documents, no_documents, prose, table
+from tests.llm.rows import WORDS, documents, no_documents, prose, table
 
 
 def test_counts_and_verdicts(spark):
     clean = [f"The {prose(i, 150)} of the {prose(i + 500, 30)}." for i in range(40)]
     shouted = " ".join(w.upper() + "!!" for w in prose(900, 150).split())
     docs = documents(spark, [*clean, shouted, "x #1\nx #1\n\nx #1 $"]).withColumn("lang", F.lit("en"))
-    rows = with_verdict(docs).select("doc_id", "text", "_quality.*").collect()
+    # The invented words are a language of their own, which needs its own references.
+    references = language_references(docs.filter("doc_id between 12 and 51"))
+    rows = with_verdict(docs, references).select("doc_id", "text", "_quality.*").collect()
     assert len(rows) == docs.count()
     for row in rows:
         words = (row.text or "").split()
@@ -24,11 +27,21 @@ def test_counts_and_verdicts(spark):
     assert all(verdict[i].kept for i in range(12, 52))
     assert not verdict[52].kept and not verdict[52].base_failed
     assert (verdict[53].n_symbols, verdict[53].n_dup_lines) == (4, 1)
-    kept = drop_low_quality(docs)
+    kept = drop_low_quality(docs, references)
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in rows)
     assert drop_low_quality(no_documents(spark)).count() == 0
 
 
+def test_verdicts_do_not_depend_on_other_documents(spark):
+    # Invented texts: clean ones, and one bad text that most rows repeat.
+    words = ["the", "the", "of", "and", "to", *WORDS]
+    clean = [" ".join(random.Random(i).choices(words, k=300)) for i in range(5)]
+    shouted = " ".join(w.upper() + "!!" for w in prose(900, 150).split())
+    rows = [(i, t, lang) for lang in ("en", None, "xx") for i, t in enumerate([*clean, *[shouted] * 20])]
+    kept = drop_low_quality(table(spark, rows, "doc_id long, text string, lang string")).select("lang", "doc_id").collect()
+    assert Counter(map(tuple, kept)) == Counter((lang, i) for lang in ("en", None, "xx") for i in range(5))
+
+
 def test_scores_separate_documents_that_were_not_labelled(spark):
     texts = [prose(i, 80) if i % 2 else prose(i, 80).upper().replace(" ", "!! ") for i in range(400)]
     docs = table(spark, list(enumerate(texts)), "doc_id long, text string")
