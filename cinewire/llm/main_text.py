@@ -1,8 +1,10 @@
 """The main text of web pages, by classifying blocks in two passes.
 
 A page is cut into blocks, the texts between block-level tags.  Blocks inside
-elements that never hold the article (menus, page footers, forms, scripts and
-so on, by tag or by the words of their class, id or role) are dropped.
+elements that never hold the article (menus, page footers, scripts and so on)
+are dropped.  So are forms and elements with telling words in their class, id or
+role, unless they hold the page's articles or most of its text: wrappers of whole
+pages have such names too.
 
 First pass: a block is boilerplate when much of it is link text, and main text
 when it is long and rich in common words; other long blocks are boilerplate
@@ -17,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,10 +44,12 @@ COMMON_WORDS = frozenset("""
 # Elements whose content is no text of the page.
 SILENT = frozenset("script style noscript template iframe svg canvas object select textarea button audio video title".split())
 # Elements that hold no part of an article; a header counts as one only outside an article element.
-ASIDE = frozenset("head nav footer aside form menu dialog header".split())
+ASIDE = frozenset("head nav footer aside menu dialog header".split())
 ARTICLE = frozenset(["article", "main"])
+# Elements whose names say nothing about their content.
+NAMED_FREELY = ARTICLE | {"html", "body"}
 BLOCK = ASIDE | ARTICLE | frozenset("""
-    address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html
+    address blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 hr html
     legend li ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -68,31 +73,75 @@ class Block:
     in_article: bool
 
 
+@dataclass
+class Doubtful:
+    """An open or closed element that is hidden unless it holds the page's articles or most of its text."""
+    outer: Doubtful | None
+    in_article: bool
+    holds_article: bool = False
+    chars: int = 0
+    # How many doubtful elements that hold an article are around a text in this one.
+    level: int = 0
+    hidden: bool = False
+
+
+@dataclass
+class Part:
+    text: str
+    chars: int
+    linked: bool
+    doubtful: Doubtful | None
+
+
+def hide(doubtful: list[Doubtful], blocks: list[tuple[list[Part], bool]]) -> None:
+    """Set ``hidden`` of all doubtful elements, listed in the order of their start.
+
+    Those that hold articles stay down to the level where most article text
+    is; comments or related stories that are articles themselves lie deeper.
+    Beside articles, even an element with most of the page's text is hidden.
+    """
+    for element in doubtful:
+        element.level = element.holds_article + (element.outer.level if element.outer else 0)
+    levels: Counter[int] = Counter()
+    total = 0
+    for parts, in_article in blocks:
+        for part in parts:
+            total += part.chars
+            if part.doubtful:
+                part.doubtful.chars += part.chars
+            if in_article:
+                levels[part.doubtful.level if part.doubtful else 0] += part.chars
+    for element in reversed(doubtful):
+        if element.outer:
+            element.outer.chars += element.chars
+    main_level = max(levels, key=lambda level: (levels[level], level), default=0)
+    for element in doubtful:
+        holds_main = (element.holds_article and element.level <= main_level
+                      or 2 * element.chars > total and (element.in_article or not levels))
+        element.hidden = not holds_main or element.outer is not None and element.outer.hidden
+
+
 def blocks_of(page: str) -> list[Block]:
-    """The blocks of a page in order, without those inside silent or aside elements."""
-    blocks: list[Block] = []
-    parts: list[str] = []
-    linked = 0
-    # Open elements as (tag, hidden, in article); links as the number of open ones.
-    stack: list[tuple[str, bool, bool]] = []
+    """The blocks of a page in order, without those inside silent, aside or hidden doubtful elements."""
+    found: list[tuple[list[Part], bool]] = []
+    parts: list[Part] = []
+    all_doubtful: list[Doubtful] = []
+    # Open elements as (tag, hidden, in article, innermost doubtful element); links as the number of open ones.
+    stack: list[tuple[str, bool, bool, Doubtful | None]] = []
     links, at = 0, 0
-    hidden = in_article = False
+    outside = (False, False, None)
+    hidden, in_article, doubtful = outside
 
     def add(raw: str) -> None:
-        nonlocal linked
         if raw and not hidden:
             text = html.unescape(raw) if "&" in raw else raw
-            parts.append(text)
-            if links:
-                linked += len("".join(text.split()))
+            parts.append(Part(text, sum(map(len, text.split())), links > 0, doubtful))
 
     def end_block() -> None:
-        nonlocal linked
-        text = " ".join("".join(parts).split())
-        if text:
-            blocks.append(Block(text, linked, in_article))
-        parts.clear()
-        linked = 0
+        nonlocal parts
+        if parts:
+            found.append((parts, in_article))
+            parts = []
 
     while tag := MARKUP.search(page, at):
         add(page[at:tag.start()])
@@ -118,18 +167,33 @@ def blocks_of(page: str) -> list[Block]:
             end = re.compile(rf"</{name}(?:\s[^>]*)?>|\Z", re.I).search(page, at)
             at = end.end()
         else:
-            aside = (name in ASIDE and not (name == "header" and in_article)
-                     or name != "body" and bool(ASIDE_NAMES.search(_names(tag[3]))))
+            aside = name in ASIDE and not (name == "header" and in_article)
+            doubted = name == "form" or name not in NAMED_FREELY and bool(ASIDE_NAMES.search(_names(tag[3])))
             if name in BLOCK:
                 if stack and (stack[-1][0] == "p" or stack[-1][0] in SIBLINGS.get(name, ())):
                     stack.pop()
-                    hidden, in_article = stack[-1][1:] if stack else (False, False)
-            elif not aside:
+                    hidden, in_article, doubtful = stack[-1][1:] if stack else outside
+            elif not doubted:
                 continue
-            stack.append((name, hidden or aside, in_article or name in ARTICLE))
-        hidden, in_article = stack[-1][1:] if stack else (False, False)
+            if doubted and not hidden:
+                doubtful = Doubtful(doubtful, in_article)
+                all_doubtful.append(doubtful)
+            if name in ARTICLE and not hidden:
+                holder = doubtful
+                while holder and not holder.holds_article:
+                    holder.holds_article = True
+                    holder = holder.outer
+            stack.append((name, hidden or aside, in_article or name in ARTICLE, doubtful))
+        hidden, in_article, doubtful = stack[-1][1:] if stack else outside
     add(page[at:])
     end_block()
+
+    hide(all_doubtful, found)
+    blocks = []
+    for parts, in_article in found:
+        shown = [p for p in parts if not (p.doubtful and p.doubtful.hidden)]
+        if text := " ".join("".join(p.text for p in shown).split()):
+            blocks.append(Block(text, sum(p.chars for p in shown if p.linked), in_article))
     return blocks
 
 

@@ -21,6 +21,18 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(page) == f"near text\n{PLAIN}"
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    article = f"<article class='post comments-open'><h1>Title</h1><p>{LONG}</article>"
+    comments = "<ol id=comments><li><article class=comment>I liked the story of the day.</article></ol>"
+    for page in (f"<html class=has-sidebar><body>{article}", f"<div class='content-sidebar-wrap'>{article}{comments}</div>",
+                 f"<form id=aspnetForm>{article}</form>", f"<main class=has-sidebar>{article}</main>{comments}",
+                 f"<form><div class=has-sidebar><h1>Title</h1><p>{LONG}</div><p class=share>Send</form>"):
+        assert main_text(page) == f"Title\n{PLAIN}"
+    assert main_text(f"<div class=ad>{LONG}</div><article>Short one.</article>") == "Short one."
+    posts = "".join(f"<div class=widget>{article}</div>" for _ in range(3))
+    assert main_text(posts) == "\n".join([f"Title\n{PLAIN}"] * 3)
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", "<p>", "<<>", "<script>x", "<!-- open", "plain")] == [""] * 7
     assert main_text("<article>" + "<div>" * 5000 + "deep") == "deep"
