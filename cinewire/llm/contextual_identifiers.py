@@ -3,8 +3,9 @@
 Emails, IP addresses, card numbers and phone numbers of the usual forms are
 found first.  They then serve as seeds to find identifiers written otherwise:
 
-1. A mention is a run of tokens with digits or an at sign.  Its context is the
-   two words before it.  Mentions that hold a seed have the seed's kind.
+1. A mention is a run of tokens with digits or an at sign.  Its contexts are the
+   word before it and the two words before it, as far as there are any since
+   the mention before.  Mentions that hold a seed have the seed's kind.
 2. Contexts and mentions form a graph.  In each round a context's confidence in
    a kind is the summed score of its distinct mentions over their number plus
    one, and a mention without a seed takes for each kind the chance that at
@@ -115,14 +116,19 @@ def kind_held(mention: Column) -> Column:
 
 
 def mentions_of(text: Column) -> Column:
-    """Every mention with its span and context: the two words before it, in lower case, or empty."""
+    """Every mention with its span and contexts: the one and the two words before it, in lower case."""
+    def before(gap: Column, words: str) -> Column:
+        # Read backwards, the words stand at the start, so that a long gap is not searched for them.
+        found = F.reverse(F.regexp_extract(F.reverse(gap), rf"\A\s++({words})", 1))
+        return F.lower(F.regexp_replace(found, r"\s+", " "))
+
     def short(m: Column) -> Column:
         lead = F.length(F.regexp_extract(m["match"], r"^[^\p{L}\p{N}+(]*", 0))
         core = F.regexp_extract(m["match"], r"^[^\p{L}\p{N}+(]*(.*?)[^\p{L}\p{N}]*$", 1)
         start = m["start"] + lead
-        before = F.regexp_extract(F.right(m["gap"], F.lit(60)), r"(\S+\s+\S+)\s+$", 1)
+        contexts = F.array(before(m["gap"], r"\S++"), before(m["gap"], r"\S++\s++\S++"))
         return F.struct(start.alias("start"), (start + F.length(core)).alias("end"), core.alias("mention"),
-                        F.lower(F.regexp_replace(before, r"\s+", " ")).alias("context"))
+                        F.array_remove(contexts, "").alias("contexts"))
 
     return F.when(text.rlike("[0-9@]"), F.transform(located(text, MENTION), short))
 
@@ -167,7 +173,7 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN
         mentions_of(text).alias("mentions")))
     mentions = (read.select("key", F.explode("mentions").alias("m")).select("key", "m.*")
                 .filter("mention != ''").distinct().withColumn("kind", kind_held(F.col("mention"))))
-    edges = cut_lineage(mentions.filter("context != ''").select("context", "mention", "kind").distinct())
+    edges = cut_lineage(mentions.select(F.explode("contexts").alias("context"), "mention", "kind").distinct())
     sure = score_mentions(edges, rounds, min_seeds).filter(F.col("score") >= min_score).select("mention", "kind")
     found = (mentions.filter("kind is null").drop("kind").join(sure, "mention").groupBy("key")
              .agg(F.collect_set(F.struct("start", "kind", "end")).alias("found")))

@@ -3,7 +3,7 @@ import re
 from pyspark.sql import functions as F
 
 from cinewire.llm.contextual_identifiers import find_identifiers, span_list
-from tests.llm.rows import documents, no_documents
+from tests.llm.rows import documents, no_documents, table
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -38,5 +38,15 @@ def test_fixed_forms_and_forms_known_by_context(spark):
     assert spans[18] == "email:0:21" and spans[23] == "email:13:34"
 
 
+def test_one_word_and_long_words_are_contexts(spark):
+    # Invented contact lists, made up for the test.
+    long_word = "w" * 70
+    texts = [*[f"Tel: +49 30 555 010{i} Mail: a{i}@mail.example" for i in range(5)], "Tel: 555-0134 Mail: joe(at)mail9.example",
+             *[f"{long_word} {'v' * 70} +49 30 555 020{i}" for i in range(5)], f"{long_word} {'v' * 70} 555-0177"]
+    rows = find_identifiers(table(spark, list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in rows}
+    assert spans[5] == ["555-0134", "joe(at)mail9.example"] and spans[11] == ["555-0177"]
+
+
 def test_no_rows(spark):
     assert find_identifiers(no_documents(spark)).count() == 0
