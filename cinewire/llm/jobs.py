@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinewire.llm import (
-    contamination, contextual_identifiers, divergence_rules, kernel_quality, main_text, repeated_passages,
-    simhash_groups, source_mixing, token_files, token_lengths)
+    contamination, contextual_identifiers, divergence_rules, hilbert_shards, kernel_quality, main_text,
+    repeated_passages, simhash_groups, source_mixing, token_files, token_lengths)
 from cinewire.sources.tables import read_table
 from cinewire.workspace import new_run_dir
 
@@ -103,3 +103,13 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is repeated passages, and a digest of the rest."""
     cleaned = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hilbert_shards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, along a curve through language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return hilbert_shards.with_shards(docs, ["lang", "source", "size"], "size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
