@@ -111,28 +111,3 @@ def number_rows(df: DataFrame, order: Sequence[str], start: Column | int = 0,
     return (placed.join(F.broadcast(offsets), "_part")
             .withColumn(name, (start_col + F.col("_offset") + F.col("_pos")).cast("long"))
             .drop("_part", "_pos", "_offset"))
-
-
-def small_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a configuration table whose size is checked to be at most ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is meant to be a small table")
-    return rows
-
-
-def attach_each(df: DataFrame, small: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Pair every row of ``df`` with every row of the small configuration table ``small``.
-
-    ``small`` is collected after a size check and attached as a literal array
-    that is exploded on each row, so the big side is never shuffled or
-    joined.  The result has the columns of ``df`` followed by those of ``small``.
-    """
-    rows = small_rows(small, max_rows, what)
-    fields = small.schema.fields
-    if not rows:
-        return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
-    lits = F.array(*[
-        F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows])
-    return df.select("*", F.explode(lits).alias("_each")).select(
-        *[F.col(c) for c in df.columns], *[F.col("_each")[f.name].alias(f.name) for f in fields])

@@ -12,17 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinewire.functions.keywords import keyword_matcher
 from cinewire.functions.text import (
     NEUTRAL_SCORE, collapse_white_space, fingerprint, placeholder_score, strip_white_space)
-from cinewire.operators.relational import first_rows, small_rows
+from cinewire.operators.matching import names_within
+from cinewire.operators.relational import first_rows
 from cinewire.sources.scores_table import SEQ, insert_if_absent, new_titles, read_scores
 from cinewire.sources.tables import read_table, table_path
 from cinewire.workspace import cut_lineage
 
 ARTICLE_COLUMNS = ["ticker", "ticker_pos", "source_pos", "link_pos", "title", "text", "url"]
-# Largest ticker list the keyword matcher ships to every task.
-MAX_TICKERS = 1_000_000
 
 Scorer = Callable[[Column], Column]
 
@@ -128,30 +126,34 @@ def shared_title_articles(feed: DataFrame) -> DataFrame:
             .select("title", "tickers", F.col("_first.ticker").alias("first_ticker")))
 
 
-def ticker_matches(spark: SparkSession, df: DataFrame, text_col: str, tickers: DataFrame,
-                   ) -> DataFrame:
-    """Rows of ``df`` paired with each ticker whose lower-cased name occurs in ``text_col``.
+def ticker_matches(df: DataFrame, text_col: str, tickers: DataFrame) -> DataFrame:
+    """Rows of ``df`` paired with each ticker whose name occurs in ``text_col``, ignoring case.
 
-    The output has the columns of ``df`` plus ``matched_pos``, the matching
-    ticker's ticker_pos; a row matching no ticker is dropped.
+    The output has the columns of ``df`` plus the matching ticker as
+    ``matched`` and its ticker_pos as ``matched_pos``.
     """
-    words = small_rows(tickers.select(F.lower("ticker").alias("w"), "ticker_pos"), MAX_TICKERS, "tickers")
-    match = keyword_matcher(spark, [(r["w"], r["ticker_pos"]) for r in words])
-    return df.withColumn("matched_pos", F.explode(match(F.lower(F.col(text_col)))))
+    names = tickers.select(F.col("ticker").alias("matched"), F.col("ticker_pos").alias("matched_pos"))
+    return names_within(df, text_col, names, "matched")
 
 
-def ticker_mentions(spark: SparkSession, feed: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Per ticker: distinct feed rows whose title names it, and how many are filed elsewhere."""
-    rows = distinct_rows(feed).filter(F.col("title").isNotNull()).select(*SEQ, "title")
-    hits = ticker_matches(spark, rows, "title", tickers)
-    counts = hits.groupBy("matched_pos").agg(
+def mention_counts(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """(matched_pos, mentions, filed_elsewhere) of the tickers that the titles of distinct feed rows name."""
+    return ticker_matches(rows.select(*SEQ, "title"), "title", tickers).groupBy("matched_pos").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.count(F.when(F.col("ticker_pos") != F.col("matched_pos"), 1)).alias("filed_elsewhere"))
+
+
+def for_every_ticker(tickers: DataFrame, counts: DataFrame) -> DataFrame:
+    """The counts of ``mention_counts`` for all tickers, 0 for those that are never named."""
     return (tickers.select("ticker", "ticker_pos")
             .join(counts.withColumnRenamed("matched_pos", "ticker_pos"), "ticker_pos", "left")
             .select("ticker", "ticker_pos",
-                    F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions"),
-                    F.coalesce("filed_elsewhere", F.lit(0)).cast("long").alias("filed_elsewhere")))
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("mentions", "filed_elsewhere")]))
+
+
+def ticker_mentions(feed: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per ticker: distinct feed rows whose title names it, and how many are filed elsewhere."""
+    return for_every_ticker(tickers, mention_counts(distinct_rows(feed), tickers))
 
 
 # ---------------------------------------------------------------- jobs over a folder
@@ -188,5 +190,5 @@ def shared_title_articles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ticker_mentions(spark, read_table(spark, folder, "article_feed"),
+    return ticker_mentions(read_table(spark, folder, "article_feed"),
                            read_table(spark, folder, "tickers"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinewire.operators.relational import first_rows
 from cinewire.plans.feed import (
-    ARTICLE_COLUMNS, Scorer, cleaned, load_candidates, ticker_matches, with_fingerprint)
+    ARTICLE_COLUMNS, Scorer, cleaned, for_every_ticker, load_candidates, mention_counts, with_fingerprint)
 from cinewire.sources.scores_table import SEQ, append_rows, read_scores, rows_to_append
 from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, path_exists
 from cinewire.streaming.runner import start, table_stream
@@ -50,7 +50,7 @@ KEPT_SCHEMA = ("ticker string, ticker_pos long, source_pos long, link_pos int, t
                "url string, arrived_at timestamp, fingerprint string, batch_id int")
 
 
-def stream_ticker_mentions(spark: SparkSession, feed_stream: DataFrame, tickers: DataFrame, out_dir: str,
+def stream_ticker_mentions(feed_stream: DataFrame, tickers: DataFrame, out_dir: str,
                            trigger: dict | None = None, wait: bool = True):
     """Keep ``out_dir``/ticker_mentions equal to ``ticker_mentions`` over all rows so far.
 
@@ -59,20 +59,11 @@ def stream_ticker_mentions(spark: SparkSession, feed_stream: DataFrame, tickers:
     ticker live in the streaming state and are published after every batch.
     """
     table = join_path(out_dir, "ticker_mentions")
-    names = tickers.select("ticker", "ticker_pos")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.withColumnRenamed("matched_pos", "ticker_pos")
-        (names.join(counts, "ticker_pos", "left")
-         .select("ticker", "ticker_pos", F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions"),
-                 F.coalesce("filed_elsewhere", F.lit(0)).cast("long").alias("filed_elsewhere"))
-         .write.mode("overwrite").parquet(table))
-
-    rows = feed_stream.dropDuplicates(SEQ).filter(F.col("title").isNotNull()).select(*SEQ, "title")
-    hits = ticker_matches(spark, rows, "title", tickers)
-    counts = hits.groupBy("matched_pos").agg(
-        F.count(F.lit(1)).alias("mentions"),
-        F.count(F.when(F.col("ticker_pos") != F.col("matched_pos"), 1)).alias("filed_elsewhere"))
+        for_every_ticker(tickers, batch).write.mode("overwrite").parquet(table)
+
+    counts = mention_counts(feed_stream.dropDuplicates(SEQ), tickers)
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), out_dir, trigger, wait)
 
 
@@ -176,5 +167,5 @@ MENTIONS_SCHEMA = "ticker string, ticker_pos long, mentions long, filed_elsewher
 def stream_ticker_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "ticker-mentions-stream")
     tickers = spark.read.parquet(join_path(folder, "tickers.parquet"))
-    stream_ticker_mentions(spark, feed_file_stream(spark, folder), tickers, out)
+    stream_ticker_mentions(feed_file_stream(spark, folder), tickers, out)
     return spark.read.schema(MENTIONS_SCHEMA).parquet(join_path(out, "ticker_mentions"))

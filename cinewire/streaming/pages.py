@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinewire.operators.relational import small_rows
-from cinewire.plans.crawl import MAX_SOURCES, SOURCE_COLUMNS, _source_of, article_columns
+from cinewire.plans.crawl import article_columns, source_of_urls
 from cinewire.sources.pages import resolve_pages
 from cinewire.sources.tables import WEB_PAGES_SCHEMA, path_exists, read_table
 from cinewire.streaming.runner import start, table_stream
@@ -28,15 +27,10 @@ LOG_SCHEMA = ("url string, fetched_at timestamp, source_pos long, has_container
 def stream_extract_pages(spark: SparkSession, pages_stream: DataFrame, sources: DataFrame, out_dir: str,
                          trigger: dict | None = None, wait: bool = True):
     """Log the extraction of every batch's latest usable fetch per known-source URL."""
-    rows = small_rows(sources.select(*SOURCE_COLUMNS), MAX_SOURCES, "news_sources")
-    pos, cls = _source_of(F.col("url"), rows)
     log = join_path(out_dir, "extractions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        latest = (resolve_pages(batch)
-                  .select("url", "fetched_at", "html", pos.cast("long").alias("source_pos"),
-                          cls.alias("container_class"))
-                  .filter(F.col("source_pos").isNotNull()))
+        latest = resolve_pages(batch).select("url", "fetched_at", "html").join(source_of_urls(batch, sources), "url")
         marked = article_columns(latest)
         (marked.select(*LOG_COLUMNS).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

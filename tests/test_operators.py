@@ -1,11 +1,10 @@
-"""Operators: keep-first, consecutive numbering, small-table fan-out, components; scans read only needed columns."""
+"""Operators: keep-first, consecutive numbering, components; scans read only needed columns."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from cinewire.operators.components import connected_components
 from cinewire.operators.similarity import pearson
-from cinewire.operators.relational import attach_each, keep_first, number_rows, small_rows
+from cinewire.operators.relational import keep_first, number_rows
 from cinewire.plans import ratings as R
 
 
@@ -30,15 +29,6 @@ def test_number_rows_on_empty_input(spark):
     assert number_rows(df, ["a"], start=1).count() == 0
 
 
-def test_attach_each_checks_size(spark):
-    big = spark.createDataFrame([(i,) for i in range(3)], "x long")
-    small = spark.createDataFrame([("a", None), ("b", 2)], "s string, n long")
-    out = sorted((r.x, r.s, r.n) for r in attach_each(big, small, 10, "small").collect())
-    assert out == [(0, "a", None), (0, "b", 2), (1, "a", None), (1, "b", 2), (2, "a", None), (2, "b", 2)]
-    with pytest.raises(ValueError):
-        small_rows(big, 2, "big")
-
-
 def test_components_on_a_chain(spark):
     edges = [(i, f"k{i // 2}") for i in range(40)] + [(i, f"j{(i + 1) // 2}") for i in range(40)] + [(100, "alone")]
     df = spark.createDataFrame(edges, "node long, key string")
