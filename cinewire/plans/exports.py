@@ -11,12 +11,13 @@ replaces their rows instead of duplicating them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinewire.sources.exports import (
     LINES_SCHEMA, export_lines, export_members, member_counts, rejected_lines, typed_records)
 from cinewire.sources.tables import path_exists, read_table
-from cinewire.workspace import join_path, new_run_dir
+from cinewire.workspace import cut_lineage, join_path, new_run_dir
 
 OUTPUT_TABLES = {"u.user": "users", "u.item": "movies", "u.data": "ratings"}
 COUNTS_SCHEMA = T.StructType([
@@ -47,20 +48,34 @@ def export_line_rejects(dataset_files: DataFrame) -> DataFrame:
     return rejected_lines(export_lines(dataset_files))
 
 
-def write_by_archive(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by archive path, replacing only the archives present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_by_archive(spark: SparkSession, rows: DataFrame, loaded: DataFrame, path: str) -> None:
+    """Write rows partitioned by archive path in place of all earlier rows of the ``loaded`` archives.
+
+    Only partitions with new rows are overwritten.  So where an earlier load left rows
+    of an archive that has none now, one row with ``line_no`` 0 and no values takes their place.
+    """
+    if path_exists(spark, path):
+        paths = spark.read.schema("path string").option("basePath", path).parquet(path).distinct()
+        emptied = paths.join(loaded, "path", "left_semi").join(rows.select("path").distinct(), "path", "left_anti")
+        emptied = cut_lineage(emptied.withColumn("line_no", F.lit(0).cast(rows.schema["line_no"].dataType)))
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("path").parquet(path))
 
 
-def load_staged_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write the tables derived from staged ``lines`` under ``out_dir``; return the counts rows."""
+def load_staged_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
+    """Write the tables derived from staged ``lines`` under ``out_dir``."""
+    loaded = lines.select("path").distinct()
     for kind, name in OUTPUT_TABLES.items():
-        write_by_archive(typed_records(lines, kind), join_path(out_dir, name))
-    write_by_archive(rejected_lines(lines), join_path(out_dir, "rejects"))
-    counts = member_counts(lines)
-    write_by_archive(counts, join_path(out_dir, "member_counts"))
-    return counts
+        write_by_archive(spark, typed_records(lines, kind), loaded, join_path(out_dir, name))
+    write_by_archive(spark, rejected_lines(lines), loaded, join_path(out_dir, "rejects"))
+    (member_counts(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("path").parquet(join_path(out_dir, "member_counts")))
+
+
+def read_loaded(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The loaded rows of ``users``, ``movies``, ``ratings`` or ``rejects``."""
+    return spark.read.parquet(join_path(out_dir, name)).filter("line_no > 0")
 
 
 def stage_lines(spark: SparkSession, dataset_files: DataFrame, stage: str | None = None) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Reports over the stored scores table."""
+"""Reports over the stored scores table, and scoring all of it again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinewire.functions.text import has_edge_white_space
-from cinewire.operators.relational import rank_within
-from cinewire.sources.scores_table import read_scores
+from cinewire.functions.text import NEUTRAL_SCORE, has_edge_white_space, placeholder_score, strip_white_space
+from cinewire.operators.relational import first_rows, rank_within
+from cinewire.plans.feed import Scorer, cleaned
+from cinewire.sources.replacement import replace_table
+from cinewire.sources.scores_table import SCORE_COLUMNS, SEQ, read_scores
 from cinewire.sources.tables import table_path
+from cinewire.workspace import cut_lineage
 
 # Number of most recent rows listed per ticker.
 LATEST_K = 5
@@ -62,6 +65,35 @@ def latest_stored_per_ticker(scores: DataFrame, k: int = LATEST_K) -> DataFrame:
     return ranked.select("ticker", F.col("rank").cast("int"), "id", "title", "processed_date")
 
 
+def rescored(scores: DataFrame, feed: DataFrame, scorer: Scorer = placeholder_score) -> DataFrame:
+    """``scores`` with missing texts filled from ``feed`` and new scores; the old ones become ``previous_score``.
+
+    A missing text comes from the first feed row with the same URL and cleaned title
+    that has any text.  Rows without text, or with white space alone, score ``NEUTRAL_SCORE``.
+    """
+    missing = scores.filter("article_text IS NULL").select(F.col("source_url").alias("url"), "title")
+    texts = cleaned(feed).filter("text <> ''").join(missing, ["url", "title"], "left_semi")
+    texts = first_rows(texts, ["url", "title"], SEQ, ["text"]).select(F.col("url").alias("source_url"), "title", "text")
+    text = F.col("article_text")
+    blank = text.isNull() | (strip_white_space(text) == "")
+    return (scores.join(texts, ["source_url", "title"], "left")
+            .withColumn("article_text", F.coalesce("article_text", "text"))
+            .withColumn("previous_score", F.col("sentiment_score"))
+            .withColumn("sentiment_score", F.when(blank, NEUTRAL_SCORE).otherwise(scorer(text)).cast("double"))
+            .select(*SCORE_COLUMNS, "previous_score"))
+
+
+def rescore_stored_articles(spark: SparkSession, feed: DataFrame, table: str,
+                            scorer: Scorer = placeholder_score) -> DataFrame:
+    """Fill and score every row of the scores ``table`` again; return (id, article_text, both scores).
+
+    The whole table is replaced at once; a run that fails before leaves it as it was.
+    """
+    rows = cut_lineage(rescored(read_scores(spark, table), feed, scorer))
+    replace_table(spark, rows.select(*SCORE_COLUMNS), table)
+    return rows.select("id", "article_text", "sentiment_score", "previous_score")
+
+
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_scores(spark, table_path(folder, "sentiment_scores"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinewire.operators.relational import first_rows, number_rows
+from cinewire.sources.replacement import current_path, restore_interrupted
 from cinewire.sources.tables import SENTIMENT_SCHEMA, path_exists, read_or_empty
 from cinewire.workspace import cut_lineage, join_path, new_run_dir
 
@@ -25,7 +26,7 @@ SCORE_COLUMNS = [f.name for f in SENTIMENT_SCHEMA.fields]
 
 def read_scores(spark: SparkSession, table: str) -> DataFrame:
     """The stored rows; a table that does not exist yet reads as empty."""
-    return read_or_empty(spark, table, SENTIMENT_SCHEMA)
+    return read_or_empty(spark, current_path(spark, table), SENTIMENT_SCHEMA)
 
 
 def load_time_column(load_time: datetime | str | Column | None) -> Column:
@@ -70,6 +71,7 @@ def append_rows(spark: SparkSession, rows: DataFrame, table: str, stage: str | N
     rows.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(SENTIMENT_SCHEMA).parquet(stage)
     if not staged.isEmpty():
+        restore_interrupted(spark, table)
         staged.write.mode("append").parquet(table)
     return spark.read.schema(SENTIMENT_SCHEMA).parquet(stage)
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["users", "ratings", "movies", "dataset_files", "tickers", "news_sources",
-          "web_pages", "article_feed", "sentiment_scores"]
+          "web_pages", "article_feed", "sentiment_scores", "panel_ratings", "republished_articles"]
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

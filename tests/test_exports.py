@@ -72,6 +72,23 @@ def test_load_is_replayable(spark, archive, scratch):
     assert spark.read.parquet(os.path.join(out, "ratings")).count() == 2
 
 
+def test_corrected_archive_leaves_no_old_rows(spark, archive, scratch):
+    out = os.path.join(scratch, "out")
+    E.load_rating_exports(spark, files_df(spark, [("a.zip", archive), ("b.zip", archive)]), out)
+    emptied = make_zip({"u.user": b"7|23|F|chef|00501\n", "u.item": b"", "u.data": b""})
+    E.load_rating_exports(spark, files_df(spark, [("a.zip", emptied)]), out)
+
+    def rows(name, *columns):
+        return sorted(tuple(r) for r in E.read_loaded(spark, out, name).select("path", *columns).collect())
+
+    assert rows("users", "user_id") == [("a.zip", 7), ("b.zip", 1), ("b.zip", 2)]
+    for name, count in (("movies", 2), ("ratings", 2), ("rejects", 4)):
+        assert rows(name) == [("b.zip",)] * count
+        assert spark.read.parquet(os.path.join(out, name)).filter("path = 'a.zip'").count() == 1
+    E.load_rating_exports(spark, files_df(spark, [("a.zip", archive)]), out)
+    assert rows("users", "user_id") == [(p, u) for p in ("a.zip", "b.zip") for u in (1, 2)]
+
+
 def test_corrupt_or_incomplete_archive_fails(spark, archive, scratch):
     bad = files_df(spark, [("a.zip", archive), ("bad.zip", b"not a zip")])
     with pytest.raises(Exception, match="not a readable zip"):
