@@ -136,9 +136,14 @@ def ticker_matches(df: DataFrame, text_col: str, tickers: DataFrame) -> DataFram
     return names_within(df, text_col, names, "matched")
 
 
-def mention_counts(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """(matched_pos, mentions, filed_elsewhere) of the tickers that the titles of distinct feed rows name."""
-    return ticker_matches(rows.select(*SEQ, "title"), "title", tickers).groupBy("matched_pos").agg(
+def mention_counts(feed: DataFrame, tickers: DataFrame) -> DataFrame:
+    """(matched_pos, mentions, filed_elsewhere) of the tickers that titles name; repeated feed rows count once.
+
+    ``feed`` may be a stream.  Repeats are dropped after the matching: a join may leave rows
+    unread that cannot match, and what keeps state must read all of its rows.
+    """
+    hits = ticker_matches(feed.select(*SEQ, "title"), "title", tickers).dropDuplicates([*SEQ, "matched_pos"])
+    return hits.groupBy("matched_pos").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.count(F.when(F.col("ticker_pos") != F.col("matched_pos"), 1)).alias("filed_elsewhere"))
 
@@ -153,7 +158,7 @@ def for_every_ticker(tickers: DataFrame, counts: DataFrame) -> DataFrame:
 
 def ticker_mentions(feed: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per ticker: distinct feed rows whose title names it, and how many are filed elsewhere."""
-    return for_every_ticker(tickers, mention_counts(distinct_rows(feed), tickers))
+    return for_every_ticker(tickers, mention_counts(feed, tickers))
 
 
 # ---------------------------------------------------------------- jobs over a folder

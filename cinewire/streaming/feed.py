@@ -3,26 +3,26 @@
 Arrival order is (arrived_at, ticker_pos, source_pos, link_pos): files land
 in arrival order, and rows inside one micro-batch are ordered by it.
 
-The dedup and load streams use ``foreachBatch``: inside a batch the first
-row per key is picked with the same skew-safe keep-first operator as the
-batch jobs, and what earlier batches kept is read back from the job's own
-output, written one partition per batch id.  A batch that is replayed after
-a failure rewrites its own partition and sees exactly the partitions of the
-batches before it, so replays neither duplicate nor lose rows.
+The dedup and load streams keep the fingerprints they have seen in keyed state, which
+the checkpoint holds.  So a batch costs what its own rows cost, however many came
+before, and a batch that is replayed after a failure finds the state of its first run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cinewire.operators.relational import first_rows
 from cinewire.plans.feed import (
     ARTICLE_COLUMNS, Scorer, cleaned, for_every_ticker, load_candidates, mention_counts, with_fingerprint)
 from cinewire.sources.scores_table import SEQ, append_rows, read_scores, rows_to_append
-from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, path_exists
+from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, read_or_empty
 from cinewire.streaming.runner import start, table_stream
-from cinewire.workspace import join_path, new_run_dir
+from cinewire.workspace import cut_lineage, join_path, new_run_dir
 
 ARRIVAL = ["arrived_at", *SEQ]
 
@@ -45,73 +45,56 @@ def stream_article_yield(spark: SparkSession, feed_stream: DataFrame, out_dir: s
 
 
 YIELD_SCHEMA = "ticker_pos long, source_pos long, articles long"
-SEEN_SCHEMA = "ticker string, fingerprint string, batch_id int"
-KEPT_SCHEMA = ("ticker string, ticker_pos long, source_pos long, link_pos int, title string, text string, "
-               "url string, arrived_at timestamp, fingerprint string, batch_id int")
 
 
 def stream_ticker_mentions(feed_stream: DataFrame, tickers: DataFrame, out_dir: str,
                            trigger: dict | None = None, wait: bool = True):
     """Keep ``out_dir``/ticker_mentions equal to ``ticker_mentions`` over all rows so far.
 
-    Distinct rows (dropped on ``seq`` by the state store, also across batches)
-    with a title are matched against the ticker list; mention counts per
-    ticker live in the streaming state and are published after every batch.
+    Mentions seen before (of the same ``seq``, also in earlier batches) and the
+    counts per ticker live in the streaming state; the counts are published
+    after every batch.
     """
     table = join_path(out_dir, "ticker_mentions")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        for_every_ticker(tickers, batch).write.mode("overwrite").parquet(table)
+        # All counts are read before the join, which need not read them all.
+        for_every_ticker(tickers, cut_lineage(batch)).write.mode("overwrite").parquet(table)
 
-    counts = mention_counts(feed_stream.dropDuplicates(SEQ), tickers)
+    counts = mention_counts(feed_stream, tickers)
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), out_dir, trigger, wait)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str], schema: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return _read_batches(spark, path, schema).filter(F.col("batch_id") < batch_id).select(*columns)
+def first_seen(feed_stream: DataFrame) -> DataFrame:
+    """The cleaned rows of a feed stream whose fingerprint their ticker had in no earlier row.
 
+    Null tickers count as one.  Of the rows in one batch, the first in arrival order stays.
+    """
+    rows = with_fingerprint(cleaned(feed_stream.select(*ARTICLE_COLUMNS, "arrived_at")))
+    kept = rows.drop("fingerprint").schema
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
+    def first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        state.update((True,))
+        best = None
+        for batch in batches:
+            best = pd.concat([best, batch]).sort_values(ARRIVAL).head(1)
+        yield best[kept.names]
 
-def _new_in_batch(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
-                  seen_schema: str) -> DataFrame:
-    """Cleaned batch rows that are first of their (ticker, fingerprint) in the whole stream."""
-    rows = with_fingerprint(cleaned(batch.select(*ARTICLE_COLUMNS, "arrived_at")))
-    first = first_rows(rows, ["ticker", "fingerprint"], ARRIVAL, rows.columns)
-    seen = _earlier(spark, seen_path, batch_id, ["ticker", "fingerprint"], seen_schema)
-    if seen is None:
-        return first
-    cond = first["ticker"].eqNullSafe(seen["ticker"]) & (first["fingerprint"] == seen["fingerprint"])
-    return first.join(seen, cond, "left_anti")
+    return rows.groupBy("ticker", "fingerprint").applyInPandasWithState(
+        first, kept, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
-def stream_clean_dedup(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
-                       trigger: dict | None = None, wait: bool = True):
+def stream_clean_dedup(feed_stream: DataFrame, out_dir: str, trigger: dict | None = None, wait: bool = True):
     """Write to ``out_dir``/kept each arriving row whose (ticker, fingerprint) was not seen earlier."""
-    kept = join_path(out_dir, "kept")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        new = _new_in_batch(spark, batch, kept, batch_id, KEPT_SCHEMA)
-        _write_batch(new.select(*ARTICLE_COLUMNS, "arrived_at", "fingerprint"), kept, batch_id)
-
-    return start(feed_stream.writeStream.foreachBatch(process), out_dir, trigger, wait)
+    writer = first_seen(feed_stream).writeStream.format("parquet").option("path", join_path(out_dir, "kept"))
+    return start(writer, out_dir, trigger, wait)
 
 
 def read_kept(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows kept by ``stream_clean_dedup`` so far."""
-    path = join_path(out_dir, "kept")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], ARTICLE_FEED_SCHEMA).select(*ARTICLE_COLUMNS)
-    return _read_batches(spark, path, KEPT_SCHEMA).select(*ARTICLE_COLUMNS)
+    return read_or_empty(spark, join_path(out_dir, "kept"), ARTICLE_FEED_SCHEMA).select(*ARTICLE_COLUMNS)
 
 
 def ingest_feed_stream(spark: SparkSession, feed_stream: DataFrame, table: str, out_dir: str,
@@ -121,26 +104,18 @@ def ingest_feed_stream(spark: SparkSession, feed_stream: DataFrame, table: str,
     Per batch: drop rows whose (ticker, fingerprint) appeared earlier in the
     stream, drop null tickers and titles, keep the first row per title in
     arrival order, drop titles already stored, and append the rest with ids
-    continuing from the stored maximum in arrival order.  The batch's load
-    time is its latest arrival time.
+    continuing from the stored maximum in arrival order.  The load time is the
+    latest arrival time among the batch's new rows.
     """
-    seen_path = join_path(out_dir, "seen")
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        stage = join_path(out_dir, "stage", str(batch_id))
-        new = _new_in_batch(spark, batch, seen_path, batch_id, SEEN_SCHEMA)
-        new.select(*ARTICLE_COLUMNS, "arrived_at", "fingerprint").write.mode("overwrite").parquet(
-            join_path(stage, "new"))
-        staged = spark.read.schema(KEPT_SCHEMA).parquet(join_path(stage, "new")).drop("batch_id")
-        _write_batch(staged.select("ticker", "fingerprint"), seen_path, batch_id)
-        if staged.isEmpty():
+        new = cut_lineage(batch)
+        if new.isEmpty():
             return
-        load_time = batch.agg(F.max("arrived_at")).first()[0]
-        candidates = load_candidates(staged.select(*ARTICLE_COLUMNS, "arrived_at"), scorer)
-        rows = rows_to_append(candidates, read_scores(spark, table), load_time, ARRIVAL)
-        append_rows(spark, rows, table, join_path(stage, "rows"))
+        load_time = new.agg(F.max("arrived_at")).first()[0]
+        rows = rows_to_append(load_candidates(new, scorer), read_scores(spark, table), load_time, ARRIVAL)
+        append_rows(spark, rows, table)
 
-    return start(feed_stream.writeStream.foreachBatch(process), out_dir, trigger, wait)
+    return start(first_seen(feed_stream).writeStream.foreachBatch(process), out_dir, trigger, wait)
 
 
 # ---------------------------------------------------------------- jobs over a folder
@@ -157,7 +132,7 @@ def stream_article_yield_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "clean-dedup-stream")
-    stream_clean_dedup(spark, feed_file_stream(spark, folder), out)
+    stream_clean_dedup(feed_file_stream(spark, folder), out)
     return read_kept(spark, out)
 
 

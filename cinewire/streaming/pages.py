@@ -1,11 +1,10 @@
 """Article extraction as fetches arrive, one current extraction per article URL.
 
-Each micro-batch keeps the latest usable fetch of every URL in the batch,
-extracts it with its source's container class and writes the result, or a
-"no container" marker, to an extraction log partitioned by batch id.  The
-current articles table is the latest logged extraction per URL (merge on
-read), so a later usable fetch replaces an earlier extraction and an error
-fetch, never logged, removes nothing.
+Each micro-batch keeps the latest usable fetch of every URL in the batch and extracts
+it with its source's container class.  The articles table has one row per URL.  It is
+dealt into buckets by URL, and a batch merges its rows into the buckets they belong to
+and rewrites only those.  An error fetch changes nothing, and a batch that is replayed
+merges the same rows into the same place.
 """
 
 from __future__ import annotations
@@ -17,37 +16,45 @@ from cinewire.plans.crawl import article_columns, source_of_urls
 from cinewire.sources.pages import resolve_pages
 from cinewire.sources.tables import WEB_PAGES_SCHEMA, path_exists, read_table
 from cinewire.streaming.runner import start, table_stream
-from cinewire.workspace import join_path, new_run_dir
+from cinewire.workspace import cut_lineage, join_path, new_run_dir
 
-LOG_COLUMNS = ["url", "fetched_at", "source_pos", "has_container", "title", "text"]
-LOG_SCHEMA = ("url string, fetched_at timestamp, source_pos long, has_container boolean, title string, "
-              "text string, batch_id int")
+# Parts of the articles table that are rewritten on their own.
+BUCKETS = 64
+ARTICLE_COLUMNS = ["url", "fetched_at", "source_pos", "has_container", "title", "text"]
+TABLE_SCHEMA = ("url string, fetched_at timestamp, source_pos long, has_container boolean, title string, "
+                "text string, bucket int")
+
+
+def upsert_articles(spark: SparkSession, new: DataFrame, table: str) -> None:
+    """Put the rows of ``new``, one per URL, into the articles table where they are later than what it has."""
+    new = cut_lineage(new.select(*ARTICLE_COLUMNS, F.pmod(F.xxhash64("url"), F.lit(BUCKETS)).cast("int").alias("bucket")))
+    if path_exists(spark, table):
+        stored = spark.read.schema(TABLE_SCHEMA).parquet(table).join(
+            F.broadcast(new.select("bucket").distinct()), "bucket", "left_semi")
+        both = stored.unionByName(new).groupBy("bucket", "url").agg(
+            F.max_by(F.struct(*ARTICLE_COLUMNS[1:]), "fetched_at").alias("latest"))
+        # The merged rows are read from the table, so they are written elsewhere before they replace their buckets.
+        new = cut_lineage(both.select("url", "latest.*", "bucket"))
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
 
 
 def stream_extract_pages(spark: SparkSession, pages_stream: DataFrame, sources: DataFrame, out_dir: str,
                          trigger: dict | None = None, wait: bool = True):
-    """Log the extraction of every batch's latest usable fetch per known-source URL."""
-    log = join_path(out_dir, "extractions")
-
+    """Keep ``out_dir``/articles at the extraction of the latest usable fetch of every known-source URL."""
     def process(batch: DataFrame, batch_id: int) -> None:
         latest = resolve_pages(batch).select("url", "fetched_at", "html").join(source_of_urls(batch, sources), "url")
-        marked = article_columns(latest)
-        (marked.select(*LOG_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log))
+        upsert_articles(spark, article_columns(latest), join_path(out_dir, "articles"))
 
     return start(pages_stream.writeStream.foreachBatch(process), out_dir, trigger, wait)
 
 
 def current_articles(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current extraction per URL: the latest logged fetch, if it had the container."""
-    log = join_path(out_dir, "extractions")
-    if not path_exists(spark, log):
+    """The current extraction of every URL whose latest usable page has its source's container."""
+    table = join_path(out_dir, "articles")
+    if not path_exists(spark, table):
         return spark.createDataFrame([], "url string, source_pos long, title string, text string")
-    latest = (spark.read.schema(LOG_SCHEMA).parquet(log).groupBy("url")
-              .agg(F.max_by(F.struct(*LOG_COLUMNS[1:]), "fetched_at").alias("_e")))
-    return (latest.filter(F.col("_e.has_container"))
-            .select("url", "_e.source_pos", "_e.title", "_e.text"))
+    return (spark.read.schema(TABLE_SCHEMA).parquet(table).filter("has_container")
+            .select("url", "source_pos", "title", "text"))
 
 
 def stream_extract_pages_job(spark: SparkSession, folder: str) -> DataFrame:

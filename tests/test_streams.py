@@ -12,7 +12,7 @@ from cinewire.plans import crawl as C
 from cinewire.plans import exports as E
 from cinewire.plans import ratings as R
 from cinewire.sources.scores_table import read_scores, snapshot_table
-from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, RATINGS_SCHEMA
+from cinewire.sources.tables import ARTICLE_FEED_SCHEMA, RATINGS_SCHEMA, WEB_PAGES_SCHEMA
 from cinewire.streaming import exports as SE
 from cinewire.streaming import feed as SF
 from cinewire.streaming import pages as SP
@@ -129,7 +129,7 @@ def test_clean_dedup_independent_of_batching(spark, sf01, scratch):
     land = os.path.join(scratch, "land")
     land_in_files(spark, feed, land, ["arrived_at", "ticker_pos", "source_pos", "link_pos"], 4)
     out = os.path.join(scratch, "out")
-    SF.stream_clean_dedup(spark, file_stream(spark, land, ARTICLE_FEED_SCHEMA, "*.parquet", 1), out)
+    SF.stream_clean_dedup(file_stream(spark, land, ARTICLE_FEED_SCHEMA, "*.parquet", 1), out)
     assert_same_rows(SF.read_kept(spark, out).toPandas(),
                      duck_connection(sf01).execute(SS.STREAM_CLEAN_DEDUP_SQL).fetchdf())
 
@@ -140,10 +140,42 @@ def test_extract_pages_stream_equals_batch(spark, sf01, scratch):
     land = os.path.join(scratch, "land")
     land_in_files(spark, pages, land, ["fetched_at", "url", "status"], 3)
     out = os.path.join(scratch, "out")
-    from cinewire.sources.tables import WEB_PAGES_SCHEMA
     SP.stream_extract_pages(spark, file_stream(spark, land, WEB_PAGES_SCHEMA, "*.parquet", 1), sources, out)
     assert_same_rows(SP.current_articles(spark, out).toPandas(),
                      C.extract_article_pages(sources, pages).toPandas())
+    assert spark.read.parquet(f"{out}/articles").groupBy("url").count().filter("count > 1").count() == 0
+
+
+def undo_last_commit(out):
+    """Make the stream believe that its last batch was never finished."""
+    last = max(glob.glob(os.path.join(out, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    for path in (last, os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")):
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_articles_and_fingerprints_survive_restart_and_replay(spark, sf01, scratch):
+    pages, sources, feed = (spark.read.parquet(f"{sf01}/{n}.parquet") for n in ("web_pages", "news_sources", "article_feed"))
+    crawl, arrived = os.path.join(scratch, "crawl"), os.path.join(scratch, "feed")
+    paths = land_in_files(spark, pages, crawl, ["fetched_at", "url", "status"], 3)
+    paths += land_in_files(spark, feed, arrived, ["arrived_at", "ticker_pos", "source_pos", "link_pos"], 3)
+    late = [p for p in paths if p.endswith("3.parquet")]
+    for path in late:
+        os.rename(path, path + ".later")
+    extracted, kept = os.path.join(scratch, "extracted"), os.path.join(scratch, "kept")
+
+    def run():
+        SP.stream_extract_pages(spark, file_stream(spark, crawl, WEB_PAGES_SCHEMA, "*.parquet", 1), sources, extracted)
+        SF.stream_clean_dedup(file_stream(spark, arrived, ARTICLE_FEED_SCHEMA, "*.parquet", 1), kept)
+
+    run()
+    for path in late:
+        os.rename(path + ".later", path)
+    undo_last_commit(extracted)
+    undo_last_commit(kept)
+    run()
+    assert_same_rows(SP.current_articles(spark, extracted).toPandas(), C.extract_article_pages(sources, pages).toPandas())
+    assert_same_rows(SF.read_kept(spark, kept).toPandas(), duck_connection(sf01).execute(SS.STREAM_CLEAN_DEDUP_SQL).fetchdf())
 
 
 def test_rating_exports_stream_equals_batch(spark, sf01, scratch):
@@ -172,7 +204,7 @@ def test_streams_start_with_an_empty_file(spark, sf01, scratch):
     cols = ["ticker", "title", "article_text", "source_url", "sentiment_score"]
     assert_same_rows(got.toPandas()[cols], expected[cols])
     out2 = os.path.join(scratch, "out2")
-    SF.stream_clean_dedup(spark, file_stream(spark, land, ARTICLE_FEED_SCHEMA, "*.parquet", 1), out2)
+    SF.stream_clean_dedup(file_stream(spark, land, ARTICLE_FEED_SCHEMA, "*.parquet", 1), out2)
     assert_same_rows(SF.read_kept(spark, out2).toPandas(),
                      duck_connection(sf01).execute(SS.STREAM_CLEAN_DEDUP_SQL).fetchdf())
 
