@@ -12,7 +12,9 @@ grouped:
    non-zero cells; Spark merges the sketches by adding up equal cells.
 2. Only windows whose estimate is two or more are grouped exactly, by a
    96-bit hash of their words.  The sketch can only overestimate, so no
-   repeated window is lost.
+   repeated window is lost.  Windows that a task meets twice are settled there, and
+   only one of them goes on to tell the others, so a passage that fills a
+   large part of the corpus makes no large group.
 
 The cells counted twice or more are broadcast as one bit each, so their size
 is fixed by ``width``.  A corpus that overfills the sketch sends more windows
@@ -26,11 +28,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.llm.text_batches import slices, utf8_texts
-from cinewire.workspace import cut_lineage, join_path, new_run_dir
+from cinewire.workspace import cut_lineage
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 20
@@ -40,7 +42,10 @@ SKETCH_ROWS = 2
 # Cells whose bits one task packs together.
 BLOCK_CELLS = 1 << 20
 # Words hashed at a time, so that a very long text needs no more memory.
-PIECE_WORDS = 1 << 18
+PIECE_WORDS = 1 << 17
+# Text looked at together, and windows written at a time.
+SLICE_BYTES = 4 << 20
+WRITE_WINDOWS = 1 << 16
 
 _RANDOM = np.random.default_rng(20)
 # For each of two hashes: a random number for every byte value, and an odd base.
@@ -101,7 +106,7 @@ def cells(grams: np.ndarray, width: int) -> list[np.ndarray]:
 def repeated_cells(texts: DataFrame, window_words: int, anchor_words: int, width: int) -> np.ndarray:
     """The merged sketch as a bit map of the cells counted at least twice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             found = []
             for text in utf8_texts(batch.column("text")):
                 for at, runs in pieces(text, window_words):
@@ -161,34 +166,53 @@ def hot_windows(text: bytes, bits: np.ndarray, window_words: int, anchor_words:
             yield at, runs, starts
 
 
+def window_keys(runs: WordRuns, starts: np.ndarray, window_words: int) -> np.ndarray:
+    """The words of each window as three 32-bit numbers."""
+    first, second = (runs.hashes(window_words, which)[starts] for which in range(2))
+    return np.column_stack([first.view(np.uint32).reshape(-1, 2), (second >> np.uint64(32)).astype(np.uint32)])
+
+
+def settle_inside(keys: np.ndarray, own: np.ndarray, copies: np.ndarray) -> None:
+    """Of windows with equal keys, let one keep it and give the rest their ``own``; count each of them twice."""
+    order = np.lexsort(keys.T)
+    same = np.concatenate([[False], (keys[order[1:]] == keys[order[:-1]]).all(axis=1)])
+    again = order[same]
+    # The first of each group of equal keys keeps its key and speaks for the others.
+    speaks = order[np.flatnonzero(~same & np.append(same[1:], False))]
+    keys[again] = own[again]
+    copies[again] = copies[speaks] = 2
+
+
 def repeated_windows(docs: DataFrame, bits: Broadcast, window_words: int, anchor_words: int,
                      width: int) -> DataFrame:
     """(text_key, starts): for each text of ``docs``, the word indexes where a repeated window starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            # Copies of a text in one batch give their windows once, with their number.
-            keys = batch.column("text_key").dictionary_encode()
-            copies = np.bincount(keys.indices.to_numpy(), minlength=len(keys.dictionary))
-            first = np.unique(keys.indices.to_numpy(), return_index=True)[1]
+        for batch in slices(batches, "text", SLICE_BYTES):
+            # Copies of a text in one slice give their windows once, with their number.
+            texts = batch.column("text_key").dictionary_encode()
+            copies = np.bincount(texts.indices.to_numpy(), minlength=len(texts.dictionary))
+            first = np.unique(texts.indices.to_numpy(), return_index=True)[1]
             out = []
-            for key, text in enumerate(utf8_texts(batch.column("text").take(pa.array(first)))):
-                for at, runs, starts in hot_windows(text, bits.value, window_words, anchor_words, width):
-                    out.append((runs.hashes(window_words, 0)[starts].view(np.int64),
-                                (runs.hashes(window_words, 1)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                                np.full(len(starts), key, np.int32), (starts + at).astype(np.int32)))
-            if out:
-                h1, h2, key, start = (np.concatenate(c) for c in zip(*out))
+            for text, content in enumerate(utf8_texts(batch.column("text").take(pa.array(first)))):
+                for at, runs, starts in hot_windows(content, bits.value, window_words, anchor_words, width):
+                    out.append((window_keys(runs, starts, window_words), np.full(len(starts), text, np.int32),
+                                (starts + at).astype(np.int32)))
+            if not out:
+                continue
+            keys, text, start = (np.concatenate(c) for c in zip(*out))
+            times = copies[text].astype(np.int32)
+            names = np.frombuffer(b"".join(texts.dictionary.to_pylist()), np.uint32).reshape(-1, 4)
+            settle_inside(keys, np.column_stack([names[text, :2], start.view(np.uint32)]), times)
+            for i in range(0, len(keys), WRITE_WINDOWS):
+                part = slice(i, i + WRITE_WINDOWS)
+                key = pa.FixedSizeBinaryArray.from_buffers(
+                    pa.binary(12), len(keys[part]), [None, pa.py_buffer(keys[part].tobytes())]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(h1), pa.array(h2), keys.dictionary.take(pa.array(key)), pa.array(start),
-                     pa.array(copies[key].astype(np.int32))], ["h1", "h2", "text_key", "start", "copies"])
-
-    # Grouped and then looked up again, so written once rather than hashed twice.
-    path = join_path(new_run_dir(docs.sparkSession, "repeated-passages"), "windows")
-    (docs.select("text", "text_key")
-     .mapInArrow(run, "h1 long, h2 int, text_key binary, start int, copies int").write.parquet(path))
-    windows = docs.sparkSession.read.parquet(path)
-    repeated = windows.groupBy("h1", "h2").agg(F.sum("copies").alias("n")).filter("n >= 2").select("h1", "h2")
-    return (windows.drop("copies").join(repeated, ["h1", "h2"], "left_semi")
+                    [key, texts.dictionary.take(pa.array(text[part])), pa.array(start[part]), pa.array(times[part])],
+                    ["key", "text_key", "start", "copies"])
+
+    windows = docs.select("text", "text_key").mapInArrow(run, "key binary, text_key binary, start int, copies int")
+    return (windows.withColumn("n", F.sum("copies").over(Window.partitionBy("key"))).filter("n >= 2")
             .groupBy("text_key").agg(F.collect_set("start").alias("starts")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:
@@ -16,8 +17,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 16 <<
     """Cut batches so that the texts of one slice hold about ``max_bytes``; a longer text stands alone."""
     for batch in batches:
         start = size = 0
-        for i, n in enumerate(batch.column(text).cast(pa.binary()).to_pylist()):
-            n = len(n) if n else 0
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0)
+        for i, n in enumerate(lengths.to_pylist()):
             if i > start and size + n > max_bytes:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
