@@ -236,18 +236,22 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     place = F.pmod(F.xxhash64("text_key"), F.lit(width))
     touched = docs.sparkSession.sparkContext.broadcast(bit_map(found.select(place.alias("cell")).distinct(), width))
 
-    def choose(wanted: bool) -> callable:
-        """Rows whose text is, or is not, among those with repeated windows; a few others may be taken for them."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hit = is_set(touched.value, batch.column("place").to_numpy().astype(np.uint64))
-                yield batch.filter(pa.array(hit == wanted))
-        return run
+    def is_touched(batch: pa.RecordBatch) -> np.ndarray:
+        """Rows whose text is among those with repeated windows; a few others may be taken for them."""
+        return is_set(touched.value, batch.column("place").to_numpy().astype(np.uint64))
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def only_touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            yield batch.filter(pa.array(is_touched(batch)))
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return remove(batch.filter(pa.array(~is_touched(batch))) for batch in batches)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE_BYTES):
             counts, removed, kept = [], [], []
-            for text, starts in zip(utf8_texts(batch.column("text")), batch.column("starts")):
+            found = batch.column("starts") if "starts" in batch.schema.names else pa.nulls(len(batch))
+            for text, starts in zip(utf8_texts(batch.column("text")), found):
                 words = text.split()
                 n_words = len(words)
                 if starts.is_valid:
@@ -259,16 +263,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 counts.append(n_words)
                 removed.append(n_words - len(words))
-                kept.append(b" ".join(words).decode())
+                kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+                 pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     # Only texts with repeated windows need the join; the others are not shuffled.
     placed = keyed.withColumn("place", place)
-    joined = (placed.mapInArrow(choose(True), placed.schema).join(found, "text_key", "left")
-              .select("doc_id", "text", "starts"))
-    others = (placed.mapInArrow(choose(False), placed.schema)
-              .select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts")))
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return joined.union(others).mapInArrow(remove, f"doc_id {doc_id}, n_words long, n_removed long, kept string")
+    joined = placed.mapInArrow(only_touched, placed.schema).join(found, "text_key", "left").select("doc_id", "text", "starts")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string"
+    return joined.mapInArrow(remove, schema).union(placed.mapInArrow(untouched, schema))
