@@ -8,7 +8,10 @@ pages have such names too.
 
 First pass: a block is boilerplate when much of it is link text, and main text
 when it is long and rich in common words; other long blocks are boilerplate
-outside an article element and main text inside one.  Short blocks stay open.
+outside an article element and main text inside one.  Where no long block of a page
+has common words, its language is not known, and long blocks are main text.  Short
+blocks stay open, and so do headings and sentences of an article that are mostly link:
+only lists of links are boilerplate there.
 Second pass: an open block takes the label of the nearest decided block of its
 region (inside or outside an article element), main text on a tie; a region
 without any decided block is main text inside an article element only.
@@ -52,18 +55,30 @@ BLOCK = ASIDE | ARTICLE | frozenset("""
     address blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 hr html
     legend li ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
+LIST_ITEMS = frozenset(["li", "dt", "dd"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose start ends an open one of these; any block ends an open paragraph.
 SIBLINGS = {"body": ("head",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"),
             "th": ("td", "th")}
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+# A tag or quoted value without an end reaches to the end of the page.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|
+    <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-# Words in class, id or role that mark menus, adverts, notices, comments and the like.
-ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|
-    consent|contentinfo|cookies?|disclaimer|footer|form|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|
-    notices?|notification|paywall|popup|promo|promotion|recommended|related|replies|search|share|sharing|sidebar|signup|
-    social|sponsored?|subscribe|subscription|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+# Words that mark menus, adverts, notices, comments and the like when a class, id or role is made of them.
+ASIDE_WORDS = frozenset("""
+    ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies disclaimer footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices
+    notification paywall popup promo promotion recommended related replies search share sharing sidebar signup social
+    sponsor sponsored subscribe subscription toolbar widget
+""".split())
+# Words that say nothing more beside them.
+PLAIN_WORDS = frozenset("""
+    area articles bar block bottom box buttons container content global header icons inner item items left links list main
+    outer overlay page panel posts primary right row secondary section site slot stories top unit wrap wrapper
+""".split())
+# A list has links as its items, or this many in one block.
+LISTED_LINKS = 3
 
 
 @dataclass
@@ -71,6 +86,7 @@ class Block:
     text: str
     link_chars: int
     in_article: bool
+    links_listed: bool = False
 
 
 @dataclass
@@ -124,11 +140,13 @@ def hide(doubtful: list[Doubtful], blocks: list[tuple[list[Part], bool]]) -> Non
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order, without those inside silent, aside or hidden doubtful elements."""
     found: list[tuple[list[Part], bool]] = []
+    lists: list[bool] = []
     parts: list[Part] = []
     all_doubtful: list[Doubtful] = []
     # Open elements as (tag, hidden, in article, innermost doubtful element); links as the number of open ones.
     stack: list[tuple[str, bool, bool, Doubtful | None]] = []
-    links, at = 0, 0
+    n_open: Counter[str] = Counter()
+    links = n_links = at = 0
     outside = (False, False, None)
     hidden, in_article, doubtful = outside
 
@@ -138,10 +156,12 @@ def blocks_of(page: str) -> list[Block]:
             parts.append(Part(text, sum(map(len, text.split())), links > 0, doubtful))
 
     def end_block() -> None:
-        nonlocal parts
+        nonlocal parts, n_links
         if parts:
             found.append((parts, in_article))
+            lists.append(n_links >= LISTED_LINKS or bool(stack) and stack[-1][0] in LIST_ITEMS)
             parts = []
+        n_links = 0
 
     while tag := MARKUP.search(page, at):
         add(page[at:tag.start()])
@@ -149,6 +169,7 @@ def blocks_of(page: str) -> list[Block]:
         name, closing = (tag[2] or "").lower(), bool(tag[1])
         if name == "a":
             links = 0 if closing else 1
+            n_links += links
         elif name == "br":
             add(" ")
         if name in BLOCK:
@@ -157,8 +178,9 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if closing:
             # An inline end tag does not reach out of the block that it stands in.
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1 if n_open[name] else -1, -1, -1):
                 if stack[i][0] == name:
+                    n_open.subtract(tag for tag, *_ in stack[i:])
                     del stack[i:]
                     break
                 if name not in BLOCK and stack[i][0] in BLOCK:
@@ -168,10 +190,10 @@ def blocks_of(page: str) -> list[Block]:
             at = end.end()
         else:
             aside = name in ASIDE and not (name == "header" and in_article)
-            doubted = name == "form" or name not in NAMED_FREELY and bool(ASIDE_NAMES.search(_names(tag[3])))
+            doubted = name == "form" or name not in NAMED_FREELY and named_aside(tag[3])
             if name in BLOCK:
                 if stack and (stack[-1][0] == "p" or stack[-1][0] in SIBLINGS.get(name, ())):
-                    stack.pop()
+                    n_open[stack.pop()[0]] -= 1
                     hidden, in_article, doubtful = stack[-1][1:] if stack else outside
             elif not doubted:
                 continue
@@ -183,6 +205,7 @@ def blocks_of(page: str) -> list[Block]:
                 while holder and not holder.holds_article:
                     holder.holds_article = True
                     holder = holder.outer
+            n_open[name] += 1
             stack.append((name, hidden or aside, in_article or name in ARTICLE, doubtful))
         hidden, in_article, doubtful = stack[-1][1:] if stack else outside
     add(page[at:])
@@ -190,33 +213,43 @@ def blocks_of(page: str) -> list[Block]:
 
     hide(all_doubtful, found)
     blocks = []
-    for parts, in_article in found:
+    for (parts, in_article), listed in zip(found, lists):
         shown = [p for p in parts if not (p.doubtful and p.doubtful.hidden)]
         if text := " ".join("".join(p.text for p in shown).split()):
-            blocks.append(Block(text, sum(p.chars for p in shown if p.linked), in_article))
+            blocks.append(Block(text, sum(p.chars for p in shown if p.linked), in_article, listed))
     return blocks
 
 
-def _names(attributes: str) -> str:
-    """The class, id and role of a tag in one string."""
-    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
+def named_aside(attributes: str) -> bool:
+    """Whether a class, id or role in a tag is made of aside words, with at most plain ones beside them."""
+    for names in NAMES.findall(attributes) if "=" in attributes else ():
+        for name in "".join(names).lower().split():
+            words = set(re.split(r"[_\-\d]+", name)) - {""}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
+                return True
+    return False
+
+
+def common_share(text: str) -> float:
+    """The share of frequent function words in a text."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in COMMON_WORDS for w in words) / len(words)
 
 
-def first_label(block: Block) -> bool | None:
+def first_label(block: Block, known_language: bool = True) -> bool | None:
     """Main text (true), boilerplate (false) or open (none), from the block alone."""
     chars = len(block.text) - block.text.count(" ")
     if block.link_chars > MAX_LINK_SHARE * chars:
-        return False
+        return None if block.in_article and not block.links_listed else False
     if len(block.text) < LONG_CHARS:
         return None
-    words = block.text.lower().split()
-    common = sum(w.strip(".,;:!?\"'()") in COMMON_WORDS for w in words)
-    return block.in_article or common >= MIN_COMMON_SHARE * len(words)
+    return block.in_article or not known_language or common_share(block.text) >= MIN_COMMON_SHARE
 
 
 def keep_blocks(blocks: list[Block]) -> list[bool]:
     """Which blocks are main text, after open blocks took the label of their nearest decided neighbour."""
-    labels = [first_label(b) for b in blocks]
+    known = any(len(b.text) >= LONG_CHARS and common_share(b.text) >= MIN_COMMON_SHARE for b in blocks)
+    labels = [first_label(b, known) for b in blocks]
     kept = [bool(label) for label in labels]
     for region in (True, False):
         decided = [i for i, b in enumerate(blocks) if b.in_article == region and labels[i] is not None]

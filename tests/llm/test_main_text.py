@@ -1,3 +1,5 @@
+import time
+
 from cinewire.llm.main_text import main_text, with_main_text
 from tests.llm.rows import table
 
@@ -33,6 +35,37 @@ def test_wrappers_named_like_asides_keep_the_article():
     assert main_text(posts) == "\n".join([f"Title\n{PLAIN}"] * 3)
 
 
+def test_linked_headings_and_sentences_stay():
+    heading = "<h1><a href=/x>The title of the story</a></h1>"
+    assert main_text(f"<article>{heading}<p>{LONG}</article>") == f"The title of the story\n{PLAIN}"
+    end = "<p>See <a href=x>the full report of the ministry</a></p><p>Short end.</p>"
+    assert main_text(f"<article><p>{LONG}{end}</article>") == f"{PLAIN}\nSee the full report of the ministry\nShort end."
+    links = "<li><a href=x>Another story of the day</a>" * 2
+    tags = "<p>" + "<a href=t>tag</a>, " * 3
+    assert main_text(f"<article><p>{LONG}<ul>{links}</ul>{tags}</article>") == PLAIN
+
+
+def test_only_whole_names_mark_asides():
+    for name in ("share-price", "related-work", "search-results", "form-and-function", "adsorption", "comments-open"):
+        assert main_text(f"<article><p>{LONG}<div class='{name}'><p>Part of it.</div></article>") == f"{PLAIN}\nPart of it."
+    for name in ("share", "ad-slot-3", "cookie_notice", "x related-posts", "social-icons", "comment-list"):
+        assert main_text(f"<article><p>{LONG}<div class='{name}'><p>Aside.</div></article>") == PLAIN
+
+
+def test_other_languages_are_judged_by_length():
+    text = "Rada miasta przyjęła wczoraj budżet na przyszły rok, choć część radnych głosowała przeciw podwyżkom."
+    menu = "<ul>" + "<li><a href=x>Strona główna i wiadomości z miasta oraz okolicy</a>" * 3 + "</ul>"
+    assert main_text(f"<body>{menu}<div><h1>Budżet</h1><p>{text}</p></div>") == f"Budżet\n{text}"
+
+
+def test_reading_time_grows_with_the_page():
+    started = time.perf_counter()
+    for page in ("<a " * 350_000, "<a href=\"" * 100_001, "<div>" * 20_000 + "</p>" * 20_000, "<p>x</b></i>" * 50_000):
+        main_text(page)
+    assert time.perf_counter() - started < 5
+    assert main_text(f"<article><p class=\"a\"\">{LONG}</p></article>") == PLAIN
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", "<p>", "<<>", "<script>x", "<!-- open", "plain")] == [""] * 7
     assert main_text("<article>" + "<div>" * 5000 + "deep") == "deep"
