@@ -19,6 +19,7 @@ a built-in Spark expression, aggregate or join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -42,12 +43,23 @@ TOKEN = r"[^\s0-9@]*+[0-9@][^\s]*+"
 MENTION = rf"(?<!\S){TOKEN}(?:\x20{TOKEN})*+"
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+# Matches whose places are added up together.
+BLOCK = 64
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def located(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` as (start, end, match, gap), ``gap`` being the text since the match before."""
+    """All matches of ``pattern`` as (start, end, match, gap), ``gap`` being the text since the match before.
+
+    Growing an array by one copies it, so a long text's matches are placed in blocks,
+    each from where the one before it ends.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    pairs = F.zip_with(found, F.split(text, pattern, -1), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
     empty = F.expr("cast(array() as array<struct<start:int,end:int,match:string,gap:string>>)")
 
     def step(acc: Column, pair: Column) -> Column:
@@ -56,9 +68,20 @@ def located(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"), pair["gap"].alias("gap"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.greatest(F.size(found), F.lit(0))),
-                       lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])
+    def next_start(starts: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0), lambda n, pair: n + F.length(pair["gap"]) + F.length(pair["match"]))
+        return F.concat(starts, F.array(F.element_at(starts, -1) + size))
+
+    def placed(blocks: Column) -> Column:
+        starts = F.slice(F.aggregate(blocks, F.array(F.lit(0)), next_start), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.aggregate(
+            block, F.struct(start.alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])))
+
+    # The last gap has no match after it.
+    blocks = once(F.filter(pairs, lambda pair: pair["match"].isNotNull()), lambda matches: F.transform(
+        F.sequence(F.lit(0), F.size(matches), F.lit(BLOCK)), lambda first: F.filter(
+            F.transform(F.sequence(first, first + BLOCK - 1), lambda i: F.get(matches, i)), lambda m: m.isNotNull())))
+    return once(blocks, placed)
 
 
 def digits_of(text: Column) -> Column:
@@ -177,9 +200,10 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN
     sure = score_mentions(edges, rounds, min_seeds).filter(F.col("score") >= min_score).select("mention", "kind")
     found = (mentions.filter("kind is null").drop("kind").join(sure, "mention").groupBy("key")
              .agg(F.collect_set(F.struct("start", "kind", "end")).alias("found")))
+    # A mention with an identifier of fixed form is a seed, so none is found twice.
     added = F.coalesce(F.col("found").cast(SPAN), F.expr(f"cast(array() as {SPAN})"))
     return (read.select("doc_id", "key", "base").join(found, "key", "left")
-            .select("doc_id", "base", F.array_sort(F.array_distinct(F.concat("base", added))).alias("spans")))
+            .select("doc_id", "base", F.array_sort(F.concat("base", added)).alias("spans")))
 
 
 def span_list(spans: Column) -> Column:

@@ -1,4 +1,5 @@
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -48,5 +49,19 @@ def test_one_word_and_long_words_are_contexts(spark):
     assert spans[5] == ["555-0134", "joe(at)mail9.example"] and spans[11] == ["555-0177"]
 
 
+def test_time_grows_with_the_text(spark):
+    """Invented log lines, made up for the test."""
+    def seconds(lines):
+        text = "".join(f"{i} host 10.0.{i % 256}.7 took {i % 97} ms\n" for i in range(lines))
+        docs = table(spark, [(1, text)], "doc_id long, text string")
+        started = time.perf_counter()
+        base = find_identifiers(docs).first().base
+        assert len(base) == lines and text[base[-1].start:base[-1].end] == f"10.0.{(lines - 1) % 256}.7"
+        return time.perf_counter() - started
+
+    seconds(1000)
+    assert seconds(60_000) < 60
+
+
 def test_no_rows(spark):
     assert find_identifiers(no_documents(spark)).count() == 0
