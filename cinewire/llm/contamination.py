@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinewire.llm.names import unused
 from cinewire.llm.text_batches import utf8_texts
 from cinewire.workspace import cut_lineage
 
@@ -163,6 +164,10 @@ def _merged(text: bytes, n_words: int, runs: list[tuple[int, int]], found: set[s
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs`` that hold no window of any benchmark item, with all their columns."""
-    marked = with_contamination(docs, benchmark, window_words, name="_contamination")
-    return marked.filter(F.col("_contamination.n_hit") == 0).drop("_contamination")
+    """The rows of ``docs`` that hold no window of any benchmark item, with all their columns.
+
+    Null and empty texts hold none.  Repeated rows stay or go together, and columns may
+    have any names.
+    """
+    found = unused(docs, "contamination")
+    return with_contamination(docs, benchmark, window_words, name=found).filter(F.col(found)["n_hit"] == 0).drop(found)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinewire.llm.text_batches import utf8_texts
+from cinewire.llm.names import unused
 from cinewire.operators.components import connected_components
 from cinewire.operators.relational import first_rows
 from cinewire.workspace import cut_lineage
@@ -195,12 +196,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Keep one row of each group of near duplicates, the one first by ``doc_id``, with all its columns."""
+    """Keep one row of each group of near duplicates, the one first by ``doc_id``, with all its columns.
+
+    A null ``doc_id`` comes before all others.  Null and empty texts are copies of one
+    another, and so are repeated rows.  Columns may have any names; none is changed.
+    """
+    mark, group = unused(docs, "fingerprint"), unused(docs, "group")
     prints = cut_lineage(with_fingerprints(docs.select("text"), shingle_words).select("fingerprint").distinct())
-    groups = (fingerprint_groups(prints, max_distance)
-              .select(F.col("fingerprint").alias("_fingerprint"), F.col("group").alias("_group")))
-    marked = with_fingerprints(docs, shingle_words, "_fingerprint").join(groups, "_fingerprint")
-    return first_rows(marked, ["_group"], ["doc_id"], docs.columns).select(*docs.columns)
+    groups = fingerprint_groups(prints, max_distance).toDF(mark, group)
+    marked = with_fingerprints(docs, shingle_words, mark).join(groups, mark)
+    return first_rows(marked, [group], ["doc_id"], docs.columns).select(*docs.columns)
 
 
 def hex_fingerprint(value) -> F.Column:

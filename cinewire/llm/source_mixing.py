@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinewire.llm.names import unused
 from cinewire.llm.small_tables import broadcast_if_small
 from cinewire.operators.relational import number_rows
 from cinewire.workspace import cut_lineage
@@ -66,13 +67,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, take:
 
 
 def with_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, take: float = TAKE,
-                max_repeats: float = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """Add a struct ``_mix`` of ``size``, ``source_size``, ``target`` and ``copies`` to each row of ``docs``.
+                max_repeats: float = MAX_REPEATS, seed: int = 0, name: str = "_mix") -> DataFrame:
+    """Add a struct ``name`` of ``size``, ``source_size``, ``target`` and ``copies`` to each row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``, any of them null; a null
     text has size 0 and null is a source of its own.  All columns and
-    repeated rows are kept; exact repeats of a row share their draw.
+    repeated rows are kept, but for an older ``name``, which is replaced; exact
+    repeats of a row share their draw.
     """
+    docs = docs.drop(name)
+    its_source, its_rule = unused(docs, "rule_source"), unused(docs, "rule")
+    rule = F.col(its_rule)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.coalesce("text", F.lit("")))), F.lit(BINS)).cast("int")
     size = word_count(F.col("text"))
     bins = cut_lineage(docs.select("source", draw.alias("bin"), size.alias("size"))
@@ -94,18 +99,20 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, take: flo
                      F.when(F.col("none") <= F.col("best.missed"), F.lit(0))
                      .otherwise(F.col("best.threshold")).alias("threshold")))
     rules = broadcast_if_small(
-        rules.select("_source", F.struct("source_size", "target", "whole", "threshold").alias("_rule")))
-    copies = F.col("_rule.whole") + (draw < F.col("_rule.threshold")).cast("long")
-    return (docs.join(rules, F.col("source").eqNullSafe(F.col("_source")), "left")
+        rules.select(F.col("_source").alias(its_source),
+                     F.struct("source_size", "target", "whole", "threshold").alias(its_rule)))
+    copies = rule["whole"] + (draw < rule["threshold"]).cast("long")
+    return (docs.join(rules, F.col("source").eqNullSafe(F.col(its_source)), "left")
             .select(*docs.columns, F.struct(
-                size.alias("size"), F.col("_rule.source_size").alias("source_size"),
-                F.col("_rule.target").alias("target"), copies.alias("copies")).alias("_mix")))
+                size.alias("size"), rule["source_size"].alias("source_size"), rule["target"].alias("target"),
+                copies.alias("copies")).alias(name)))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, take: float = TAKE,
                 max_repeats: float = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """The mixture itself: each row of ``docs`` as often as it is taken, with its own columns."""
-    marked = with_copies(docs, weights, take, max_repeats, seed)
-    return (marked.filter(F.col("_mix.copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies"))))
+    mix, copy = unused(docs, "mix"), unused(docs, "copy")
+    marked = with_copies(docs, weights, take, max_repeats, seed, mix)
+    return (marked.filter(F.col(mix)["copies"] > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(mix)["copies"])))
             .select(*docs.columns))

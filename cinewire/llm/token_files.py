@@ -164,5 +164,6 @@ def document_checksums(files: DataFrame, doc_type: str = "bigint") -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*out), types)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     schema = f"doc_id {doc_type}, start long, n_tokens long, ids_crc32 long"
-    spread = files.select("path", "start").repartition("path")
+    # With their number given, the few small rows are not put back into one task.
+    spread = files.select("path", "start").repartition(max(1, files.count()), "path")
     return spread.mapInArrow(run, schema)
