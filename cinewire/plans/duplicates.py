@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinewire.functions.minhash import SIGNATURE_SIZE, minhash_signature
+from cinewire.functions.text import collapse_white_space
 from cinewire.operators.components import connected_components
+from cinewire.operators.overlap import held_sets, phrases
 from cinewire.operators.relational import first_rows, number_rows
-from cinewire.plans.feed import cleaned, distinct_rows, with_fingerprint
+from cinewire.plans.feed import Scorer, clean_articles, cleaned, distinct_rows, scored, with_fingerprint
 from cinewire.sources.scores_table import SEQ
 from cinewire.sources.tables import read_table
 from cinewire.workspace import cut_lineage
 
-# Signature rows per LSH band; SIGNATURE_SIZE / BAND_ROWS bands.
-BAND_ROWS = 4
-# Estimated Jaccard similarity of word shingles above which two texts are near duplicates.
+# Words of the phrases that texts are compared by.
+PHRASE_WORDS = 5
+# Share of two texts' phrases that both have, from which on they are near duplicates.
 NEAR_DUPLICATE_SIMILARITY = 0.8
+# The same for copies on other sites: words of a phrase, and the share of a copy's phrases that the story has.
+COPY_PHRASE_WORDS = 3
+COPIED_SHARE = 0.5
 
 
 def article_duplicate_groups(feed: DataFrame) -> DataFrame:
@@ -38,54 +42,57 @@ def article_duplicate_groups(feed: DataFrame) -> DataFrame:
     return members.select(*SEQ, "group_id", "group_size")
 
 
-def near_duplicate_articles(feed: DataFrame, threshold: float = NEAR_DUPLICATE_SIMILARITY,
-                            band_rows: int = BAND_ROWS) -> DataFrame:
+def near_duplicate_articles(feed: DataFrame, threshold: float = NEAR_DUPLICATE_SIMILARITY) -> DataFrame:
     """Each article whose cleaned text nearly (not exactly) matches an earlier article's text.
 
-    Texts are compared by MinHash signatures of word 5-shingles.  Distinct
-    texts are bucketed per LSH band; inside a bucket every text is paired
-    with the bucket's first text only (a star, so a crowded bucket stays
-    linear), and a pair is kept when the signatures estimate a Jaccard
-    similarity of at least ``threshold``.  Every article of a text is then
-    paired with the first article (lowest ``seq``) of the earliest text it
-    nearly matches.  Output: the article's seq, the matched article's seq
-    (``near_*``) and the estimated similarity.
+    Two texts match when at least ``threshold`` of the phrases that either has are in both
+    (Jaccard similarity); a text shorter than a phrase matches none.  Texts that occur
+    repeatedly are compared once.  Every article is paired with the first article
+    (lowest ``seq``) of the earliest text that its own nearly matches: the article's seq,
+    that of the matched one (``near_*``) and the similarity.
     """
-    rows = (cleaned(distinct_rows(feed)).filter(F.col("text").isNotNull() & (F.col("text") != ""))
-            .select(*SEQ, "text", F.sha2(F.col("text"), 256).alias("text_id")))
-    rows = cut_lineage(rows)
-    firsts = first_rows(rows, ["text_id"], SEQ, ["text"])
-    texts = cut_lineage(firsts.select(F.struct(*SEQ).alias("first"), "text_id",
-                                      minhash_signature(F.col("text")).alias("sig")))
-    bands = SIGNATURE_SIZE // band_rows
-    banded = texts.select("first", "text_id", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * band_rows + 1, band_rows)) for b in range(bands)])).alias("band", "bucket"))
-    heads = banded.groupBy("band", "bucket").agg(F.min(F.struct("first", "text_id")).alias("_h"))
-    cands = (banded.join(heads, ["band", "bucket"])
-             .filter(F.col("_h.text_id") != F.col("text_id"))
-             .select("text_id", F.col("_h.text_id").alias("other_id"))
-             .distinct())
-    sig_a = texts.select("text_id", "first", F.col("sig").alias("sig_a"))
-    sig_b = texts.select(F.col("text_id").alias("other_id"), F.col("first").alias("other_first"),
-                         F.col("sig").alias("sig_b"))
-    equal = F.aggregate(F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda acc, v: acc + v)
-    scored = (cands.join(sig_a, "text_id").join(sig_b, "other_id")
-              .withColumn("similarity", equal / F.lit(float(SIGNATURE_SIZE))))
-    both = scored.filter(F.col("similarity") >= threshold).select(
-        "text_id", "first", "other_id", "other_first", "similarity")
-    mirrored = both.unionByName(both.select(
-        F.col("other_id").alias("text_id"), F.col("other_first").alias("first"),
-        F.col("text_id").alias("other_id"), F.col("first").alias("other_first"), "similarity"))
-    earlier = mirrored.filter(F.col("other_first") < F.col("first"))
-    best = (earlier.groupBy("text_id")
-            .agg(F.min(F.struct("other_first", "similarity")).alias("_b")))
-    return (rows.join(best, "text_id")
-            .select(*SEQ,
-                    F.col("_b.other_first.ticker_pos").alias("near_ticker_pos"),
-                    F.col("_b.other_first.source_pos").alias("near_source_pos"),
-                    F.col("_b.other_first.link_pos").alias("near_link_pos"),
-                    F.col("_b.similarity").alias("similarity")))
+    rows = cut_lineage(cleaned(distinct_rows(feed)).filter("text <> ''").select(
+        *SEQ, "text", F.sha2(F.col("text"), 256).alias("text_id")))
+    texts = cut_lineage(first_rows(rows, ["text_id"], SEQ, ["text"]).select(
+        F.struct(*SEQ, "text_id").alias("key"), phrases(F.col("text"), PHRASE_WORDS).alias("items")))
+    # A set that has this share of both together has at least that share of either.
+    pairs = held_sets(texts.toDF("part", "part_items"), texts.toDF("whole", "whole_items"), threshold)
+    similarity = F.col("shared") / (F.col("part_size") + F.col("whole_size") - F.col("shared"))
+    best = (pairs.withColumn("similarity", similarity)
+            .filter((F.col("similarity") >= threshold) & (F.col("whole") < F.col("part")))
+            .groupBy(F.col("part.text_id").alias("text_id")).agg(F.min(F.struct("whole", "similarity")).alias("best")))
+    return rows.join(best, "text_id").select(
+        *SEQ, *[F.col("best.whole")[c].alias(f"near_{c}") for c in SEQ], "best.similarity")
+
+
+def copied_stories(stories: DataFrame, republished: DataFrame, share: float = COPIED_SHARE) -> DataFrame:
+    """(``SEQ``, copy_id, site): which rows of other sites copy which cleaned stories.
+
+    A row copies every story whose text has at least ``share`` of its distinct phrases.
+    """
+    copies = republished.select(F.struct("copy_id", "site").alias("part"), phrases(
+        collapse_white_space(F.col("text")), COPY_PHRASE_WORDS).alias("part_items"))
+    texts = stories.select(F.struct(*SEQ).alias("whole"), phrases(F.col("text"), COPY_PHRASE_WORDS).alias("whole_items"))
+    return held_sets(copies, texts, share).select("whole.*", "part.*")
+
+
+def reach_weighted_sentiment(feed: DataFrame, republished: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+    """Per ticker: its stories, how many were copied and how often, and their mean score, plain and by reach.
+
+    A story's reach is one plus the number of other sites that carry a copy of it.
+    """
+    stories = cut_lineage(scored(clean_articles(feed).filter("ticker IS NOT NULL"), scorer))
+    copied = cut_lineage(copied_stories(stories, republished).join(stories.select(*SEQ, "ticker"), SEQ))
+    sites = copied.groupBy(*SEQ).agg(F.count_distinct("site").alias("sites"))
+    copies = copied.groupBy("ticker").agg(F.count_distinct("copy_id").alias("copies"))
+    reach = F.coalesce("sites", F.lit(0)) + 1
+    return (stories.join(sites, SEQ, "left").groupBy("ticker").agg(
+        F.count("*").alias("stories"), F.count("sites").alias("copied_stories"),
+        F.avg("sentiment_score").alias("mean_score"),
+        (F.sum(F.col("sentiment_score") * reach) / F.sum(reach)).alias("reach_score"))
+        .join(copies, "ticker", "left")
+        .select("ticker", "stories", "copied_stories", F.coalesce("copies", F.lit(0)).alias("copies"), "mean_score",
+                "reach_score"))
 
 
 def article_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +101,8 @@ def article_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_articles_job(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_articles(read_table(spark, folder, "article_feed"))
+
+
+def reach_weighted_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reach_weighted_sentiment(read_table(spark, folder, "article_feed"),
+                                    read_table(spark, folder, "republished_articles"))
