@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept at a time; all are dropped when there are more.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 500_000
 # Lower-case Latin letters: one word to the tokenizer, with nothing left to normalise.
 PLAIN_WORD = re.compile(r"[a-zß-öø-ÿ]+")
 # Such a word before other marks, which are cut from it unless an apostrophe comes first.

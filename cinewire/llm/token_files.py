@@ -31,6 +31,8 @@ from cinewire.llm.text_batches import slices, utf8_texts
 from cinewire.workspace import cut_lineage, join_path
 
 SEQUENCE_LENGTH = 2048
+# Text encoded at a time, which bounds what a worker holds.
+SLICE_BYTES = 4 << 20
 END_ID = 2
 # Sequences of one record batch.
 BATCH_ROWS = 256
@@ -90,7 +92,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sequence_len
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
         path, writer, docs_file, n_docs = f"{root}/{part:06d}-{uuid.uuid4().hex}.arrow", None, None, 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids = [part for t in utf8_texts(batch.column("text")) for part in (encode.encode(t), end)]
             sizes = np.array([len(i) + 1 for i in ids[::2]], np.int64)
             if writer is None:
