@@ -16,14 +16,12 @@ from cinewire.workspace import cut_lineage
 
 def phrases(text: Column, words: int) -> Column:
     """Numbers of the distinct runs of ``words`` words in a text with single spaces; none if it is shorter."""
-    split = F.split(text, " ")
+    def runs(split: Column) -> Column:
+        numbered = F.transform(split, lambda word, i: F.xxhash64(word, *[F.get(split, i + k) for k in range(1, words)]))
+        return F.when(F.size(split) >= words, F.array_distinct(F.slice(numbered, F.lit(1), F.size(split) - (words - 1))))
 
-    def run(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, *[F.get(split, i + k) for k in range(1, words)])
-
-    runs = F.transform(split, run)
-    return F.when((text != "") & (F.size(split) >= words),
-                  F.array_distinct(F.slice(runs, F.lit(1), F.size(split) - (words - 1))))
+    # The text is split once: an expression inside a lambda would be worked out again for every word.
+    return F.when(text != "", F.get(F.transform(F.array(F.split(text, " ")), runs), F.lit(0)))
 
 
 def held_sets(parts: DataFrame, wholes: DataFrame, share: float) -> DataFrame:

@@ -79,7 +79,9 @@ def first_seen(feed_stream: DataFrame) -> DataFrame:
         state.update((True,))
         best = None
         for batch in batches:
-            best = pd.concat([best, batch]).sort_values(ARRIVAL).head(1)
+            row = batch.sort_values(ARRIVAL).head(1)
+            if best is None or tuple(row[ARRIVAL].iloc[0]) < tuple(best[ARRIVAL].iloc[0]):
+                best = row
         yield best[kept.names]
 
     return rows.groupBy("ticker", "fingerprint").applyInPandasWithState(
