@@ -3,9 +3,14 @@
 Texts are reduced to words: runs of digits, letters and any character beyond
 ASCII, with A-Z lower-cased.  Every benchmark item gives its windows of
 ``window_words`` consecutive words (an item with fewer words is one window).
-All windows go into one automaton, which then reads each document once; a
-document word inside any occurrence of a window is hit, and runs of hit words
-are mapped back to character offsets of the original text.
+A document word inside any occurrence of a window is hit, and runs of hit
+words are mapped back to character offsets of the original text.
+
+One automaton over word numbers reads each document once.  It does not hold
+whole windows, which would cost ten nodes for each benchmark word, but short
+blocks cut from the items at even steps, so that every window contains exactly
+one.  Where a block occurs in a document, the windows around it are looked up
+in a sorted table of the benchmark's windows and compared word by word.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -27,8 +33,10 @@ from cinewire.llm.text_batches import utf8_texts
 from cinewire.workspace import cut_lineage
 
 WINDOW_WORDS = 10
-# UTF-8 bytes of benchmark text whose windows one automaton holds (about 10 times as many nodes).
-BLOCK_BYTES = 1 << 19
+# UTF-8 bytes of benchmark text that one automaton holds; a Python worker needs about 15 times as much memory.
+BLOCK_BYTES = 1 << 26
+# Odd factor of the windows' rolling hash.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Bytes of words stay (A-Z in lower case), all others become spaces.
@@ -48,48 +56,101 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_TO_WORDS).split()
 
 
-@lru_cache(maxsize=1)
-def build_automaton(items: tuple[tuple[str, bytes], ...], window_words: int) -> ahocorasick.Automaton | None:
-    """Automaton over the windows of (item id, text) pairs; None when no item has a word.
-
-    The value of a window is its number of words and the ids of its items.
-    """
-    owners: dict[bytes, set[str]] = {}
-    for item, text in items:
+def window_hashes(numbers: np.ndarray, window_words: int) -> np.ndarray:
+    """One 64-bit hash for each run of ``window_words`` values, by its first place."""
+    hashes = np.zeros(max(0, len(numbers) - window_words + 1), np.uint64)
+    for i in range(window_words):
+        hashes *= HASH_FACTOR
+        hashes += numbers[i:i + len(hashes)]
+    return hashes
+
+
+class BenchmarkWindows:
+    """The windows of (item id, text) pairs, ready to be searched for in documents."""
+
+    def __init__(self, items: tuple[tuple[str, bytes], ...], window_words: int) -> None:
+        self.width = window_words
+        self.block = window_words - window_words // 2
+        self.numbers: dict[bytes, int] = {}
+        self.names: list[str] = []
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        short: dict[tuple[int, ...], set[str]] = {}
+        long: list[np.ndarray] = []
+        for name, text in items:
+            numbers = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text))
+            if len(numbers) >= window_words:
+                self.names.append(name)
+                long.append(np.array(numbers, np.uint32))
+            elif numbers:
+                short.setdefault(numbers, set()).add(name)
+        for numbers, names in short.items():
+            self.automaton.add_word(numbers, (len(numbers), tuple(names)))
+        part_of_window = (self.block, ())
+        for words in long:
+            for i in range(0, len(words) - self.block + 1, window_words - self.block + 1):
+                block = tuple(words[i:i + self.block].tolist())
+                if not self.automaton.exists(block):
+                    self.automaton.add_word(block, part_of_window)
+        if len(self.automaton):
+            self.automaton.make_automaton()
+        # Windows of all long items in order of their hashes: where each starts, and whose it is.
+        self.words = np.concatenate([np.empty(0, np.uint32), *long])
+        lengths = np.array([len(words) for words in long], np.int64)
+        owners = np.repeat(np.arange(len(long), dtype=np.int32), lengths)
+        hashes = window_hashes(self.words, window_words)
+        inside = np.flatnonzero(owners[:len(hashes)] == owners[window_words - 1:]) if len(hashes) else np.empty(0, np.int64)
+        order = inside[np.argsort(hashes[inside], kind="stable")]
+        self.hashes, self.starts, self.owners = hashes[order], order, owners[order]
+
+    def find(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
+        """(number of words, merged runs of hit words as (first, end), ids of the items found) of one text."""
         words = words_of(text)
-        for i in range(max(1, len(words) - window_words + 1) if words else 0):
-            owners.setdefault(b" ".join(words[i:i + window_words]), set()).add(item)
-    automaton = ahocorasick.Automaton()
-    for window, ids in owners.items():
-        automaton.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, tuple(sorted(ids))))
-    if not owners:
-        return None
-    automaton.make_automaton()
-    return automaton
-
-
-def find_windows(text: bytes, automaton: ahocorasick.Automaton | None) -> tuple[int, list[tuple[int, int]], set[str]]:
-    """(number of words, merged runs of hit words as (first, end), ids of the items found) of one text."""
-    words = words_of(text)
-    if automaton is None or not words:
-        return len(words), [], set()
-    runs: list[tuple[int, int]] = []
-    found: set[str] = set()
-    ends: np.ndarray | None = None
-    # One character per byte; a space before the first and after every word.
-    for at, (length, ids) in automaton.iter(f" {b' '.join(words).decode('latin-1')} "):
-        if ends is None:
-            ends = np.cumsum([len(w) + 1 for w in words])
-        last = int(np.searchsorted(ends, at)) + 1
-        runs.append((last - length, last))
-        found.update(ids)
-    merged: list[tuple[int, int]] = []
-    for first, end in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((first, end))
-    return len(words), merged, found
+        runs: list[tuple[int, int]] = []
+        found: set[str] = set()
+        if not words or not len(self.automaton):
+            return len(words), runs, found
+        numbers = tuple(map(self.numbers.get, words, repeat(0)))
+        blocks = []
+        for last, (length, names) in self.automaton.iter(numbers):
+            if names:
+                runs.append((last + 1 - length, last + 1))
+                found.update(names)
+            if length == self.block:
+                blocks.append(last + 1)
+        if blocks:
+            self._find_whole(np.array(numbers, np.uint32), np.array(blocks), runs, found)
+        merged: list[tuple[int, int]] = []
+        for first, end in sorted(runs):
+            if merged and first <= merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+            else:
+                merged.append((first, end))
+        return len(words), merged, found
+
+    def _find_whole(self, numbers: np.ndarray, blocks: np.ndarray, runs: list[tuple[int, int]], found: set[str]) -> None:
+        """Add the windows that occur around the blocks, which are given by their ends."""
+        hashes = window_hashes(numbers, self.width)
+        firsts = np.unique(np.subtract.outer(blocks, np.arange(self.block, self.width + 1)))
+        firsts = firsts[(firsts >= 0) & (firsts < len(hashes))]
+        low = np.searchsorted(self.hashes, hashes[firsts], "left")
+        high = np.searchsorted(self.hashes, hashes[firsts], "right")
+        known: dict[bytes, bool] = {}
+        for first, start, end in zip(firsts[low < high].tolist(), low[low < high], high[low < high]):
+            window = numbers[first:first + self.width]
+            key = window.tobytes()
+            if key not in known:
+                places = self.starts[start:end, None] + np.arange(self.width)
+                same = (self.words[places] == window).all(axis=1)
+                known[key] = bool(same.any())
+                found.update(self.names[i] for i in np.unique(self.owners[start:end][same]))
+            if known[key]:
+                runs.append((first, first + self.width))
+
+
+@lru_cache(maxsize=1)
+def benchmark_windows(items: tuple[tuple[str, bytes], ...], window_words: int) -> BenchmarkWindows:
+    """The windows of ``items``, built once in each Python worker."""
+    return BenchmarkWindows(items, window_words)
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[tuple[str, bytes], ...]]:
@@ -108,9 +169,10 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """Add to each row a struct of ``n_words``, ``n_hit``, ``items`` (ids found) and ``spans`` (hit runs).
 
     ``benchmark`` has columns ``item_id`` and ``text``; items with equal ids
-    count once.  Its windows are held in one automaton.  A benchmark of more
-    than ``block_bytes`` is split into blocks with an automaton each, and the
-    documents are read once for each block, so memory stays bounded.  Null
+    count once.  One automaton serves a benchmark of up to ``block_bytes``
+    of text, far above the size of published test sets.  A larger one is
+    split into parts with an automaton each, and the documents are read once
+    for each part, so memory stays bounded and nothing is left out.  Null
     texts have no words.  A column called ``name`` is replaced; all other
     columns and repeated rows are kept.
     """
@@ -122,11 +184,11 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     def scanner(shared) -> callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = build_automaton(shared.value, window_words)
+            windows = benchmark_windows(shared.value, window_words)
             for batch in batches:
                 texts, rows = utf8_texts(batch.column("text")), []
                 for text, before in zip(texts, batch.column(at).to_pylist()):
-                    n_words, runs, found = find_windows(text, automaton)
+                    n_words, runs, found = windows.find(text)
                     rows.append(_merged(text, n_words, runs, found, before))
                 columns = [*batch.columns[:at], pa.array(rows, batch.schema.field(at).type)]
                 yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
