@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from cinewire.llm.text_batches import utf8_texts
 from cinewire.llm.names import unused
 from cinewire.operators.components import connected_components
-from cinewire.operators.relational import first_rows
-from cinewire.workspace import cut_lineage
+from cinewire.workspace import cut_lineage, new_run_dir
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -198,14 +197,23 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep one row of each group of near duplicates, the one first by ``doc_id``, with all its columns.
 
-    A null ``doc_id`` comes before all others.  Null and empty texts are copies of one
-    another, and so are repeated rows.  Columns may have any names; none is changed.
+    A null ``doc_id`` comes before all others, and of rows with equal ids the first in
+    the table stays.  Null and empty texts are copies of one another, and so are repeated
+    rows.  Columns may have any names; none is changed.
+
+    Texts are read once: the rows are written with their fingerprints, the rows to keep
+    are chosen from ids and fingerprints alone, and only those are fetched whole.
     """
-    mark, group = unused(docs, "fingerprint"), unused(docs, "group")
-    prints = cut_lineage(with_fingerprints(docs.select("text"), shingle_words).select("fingerprint").distinct())
+    spark = docs.sparkSession
+    mark, group, place = unused(docs, "fingerprint"), unused(docs, "group"), unused(docs, "place")
+    path = new_run_dir(spark, "fingerprints")
+    with_fingerprints(docs, shingle_words, mark).withColumn(place, F.monotonically_increasing_id()).write.parquet(path)
+    marked = spark.read.parquet(path)
+    prints = cut_lineage(marked.select(F.col(mark).alias("fingerprint")).distinct())
     groups = fingerprint_groups(prints, max_distance).toDF(mark, group)
-    marked = with_fingerprints(docs, shingle_words, mark).join(groups, mark)
-    return first_rows(marked, [group], ["doc_id"], docs.columns).select(*docs.columns)
+    first = (marked.select(mark, F.struct("doc_id", place).alias("row")).join(groups, mark)
+             .groupBy(group).agg(F.min("row").alias("row")).select(F.col("row")[place].alias(place)))
+    return marked.join(first, place, "left_semi").select(*docs.columns)
 
 
 def hex_fingerprint(value) -> F.Column:
