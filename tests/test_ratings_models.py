@@ -7,6 +7,7 @@ import pytest
 from cinewire.functions.genres import GENRE_FLAGS
 from cinewire.plans import ratings as R
 from cinewire.plans import ratings_models as M
+from cinewire.plans.similar_titles import approx_similar_movies
 
 
 @pytest.fixture(scope="module")
@@ -35,13 +36,26 @@ def planted(spark):
 
 def test_planted_twins_are_found(planted):
     ratings, movies = planted
-    out = M.approx_similar_movies(ratings, movies).filter("rank = 1").collect()
+    out = approx_similar_movies(ratings, movies).filter("rank = 1").collect()
     best = {r.title: (r.similar_title, r.estimated_score) for r in out}
     assert best["T000"][0] == "T001" and best["T001"][0] == "T000"
     assert best["T000"][1] > 0.9
     assert all(-1.0 <= s <= 1.0 for _, s in best.values())
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_most_titles_alike_are_found(spark, data_root, scale):
+    """Against the exact scores of all pairs of titles that 20 or more viewers share."""
+    ratings, movies = (spark.read.parquet(f"{data_root}/{scale}/{t}.parquet") for t in ("panel_ratings", "movies"))
+    exact = {}
+    for r in R.movie_pair_similarity(ratings, movies).filter("score >= 0.5 and co_occurrence >= 20").collect():
+        exact.setdefault(r.title_a, []).append((-r.score, r.title_b))
+        exact.setdefault(r.title_b, []).append((-r.score, r.title_a))
+    found = {(r.title, r.similar_title) for r in approx_similar_movies(ratings, movies).collect()}
+    wanted = {(title, other) for title, others in exact.items() for _, other in sorted(others)[:10]}
+    assert wanted and len(wanted & found) >= 0.9 * len(wanted)
+
+
 def test_factor_model_beats_global_mean(spark, sf01):
     ratings = spark.read.parquet(f"{sf01}/ratings.parquet")
     movies = spark.read.parquet(f"{sf01}/movies.parquet")
