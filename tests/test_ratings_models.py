@@ -77,3 +77,18 @@ def test_ratings_reports_hold_the_four_reports(spark, sf01):
     assert counts["top_rated_movies"] == R.top_rated_movies(ratings, movies).count()
     assert counts["top_genre_by_group"] == R.top_genre_by_group(users, ratings, movies).count()
     assert counts.get("similar_movies", 0) == R.similar_movies(ratings, movies).count()
+
+
+def test_factor_model_predicts_unrated_pairs(spark, planted):
+    ratings, movies = planted
+    ratings = ratings.filter("not (user_id = 7 and movie_id < 3)")
+    users = spark.range(6, 8).union(spark.range(9999, 10000)).withColumnRenamed("id", "user_id")
+    wanted = M.popular_pairs(users, ratings, movies, 4).union(users.selectExpr("user_id", "'T000'"))
+    wanted = wanted.union(users.selectExpr("user_id", "'not a title'"))
+    rows = M.rating_factor_model(ratings, movies, wanted=wanted).collect()
+    rated = {(r.user_id, r.title) for r in rows if r.rating is not None}
+    unrated = {(r.user_id, r.title): r.prediction for r in rows if r.rating is None}
+    assert len(rows) == len(rated) + len(unrated) and len(rated) == R.user_title_ratings(ratings, movies).count()
+    assert set(unrated) == {(r.user_id, r.title) for r in wanted.collect()} - rated
+    assert (7, "T000") in unrated and (9999, "T000") in unrated and (6, "T000") not in unrated
+    assert all(1 <= p <= 5 for p in unrated.values())
