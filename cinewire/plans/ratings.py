@@ -15,7 +15,7 @@ from cinewire.functions.genres import REPORTED_GENRES
 from cinewire.functions.numeric import round_half_even, safe_ratio
 from cinewire.operators.relational import AGE_GROUP_LABELS, age_group, rank_within
 from cinewire.operators.similarity import (
-    pearson, rated_titles, target_pairs, title_pairs, user_title_cells)
+    pearson, rated_titles, target_pairs, title_correlations, user_title_cells)
 from cinewire.sources.tables import read_table
 from cinewire.workspace import cut_lineage
 
@@ -208,9 +208,7 @@ def similar_movies_with_strength(ratings: DataFrame, movies: DataFrame,
 def movie_pair_similarity(ratings: DataFrame, movies: DataFrame,
                           min_co: int = MIN_CO_RATERS) -> DataFrame:
     """Rounded Pearson score of every unordered title pair sharing at least min_co raters."""
-    pairs = title_pairs(user_title_cells(ratings, movies), min_co)
-    return (pearson(pairs, ["title_a", "title_b"])
-            .filter(F.col("score").isNotNull() & (F.col("co_occurrence") >= min_co)))
+    return title_correlations(ratings, movies, min_co)
 
 
 def similar_movies_all(ratings: DataFrame, movies: DataFrame, min_co: int = MIN_CO_RATERS,
