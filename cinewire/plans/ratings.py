@@ -215,10 +215,9 @@ def similar_movies_all(ratings: DataFrame, movies: DataFrame, min_co: int = MIN_
                        k: int = SIMILAR_K) -> DataFrame:
     """For every title, its k most similar titles (rank 1..k) among pairs with min_co raters."""
     pairs = movie_pair_similarity(ratings, movies, min_co)
-    both = pairs.select(F.col("title_a").alias("title"), F.col("title_b").alias("similar_title"),
-                        "score", "co_occurrence").unionByName(
-        pairs.select(F.col("title_b").alias("title"), F.col("title_a").alias("similar_title"),
-                     "score", "co_occurrence"))
+    both = pairs.select("score", "co_occurrence", F.inline(F.array(
+        F.struct(F.col("title_a").alias("title"), F.col("title_b").alias("similar_title")),
+        F.struct(F.col("title_b").alias("title"), F.col("title_a").alias("similar_title")))))
     ranked = rank_within(both, ["title"], [F.desc("score"), F.asc("similar_title")], k)
     return ranked.select("title", "rank", "similar_title", "score", "co_occurrence")
 

@@ -39,6 +39,6 @@ def test_pairs_match_numpy(tables):
     assert all(got[p][0] == want[p][0] and abs(got[p][1] - want[p][1]) < 1e-6 for p in want)
 
 
-@pytest.mark.parametrize("job", [R.movie_pair_similarity])
+@pytest.mark.parametrize("job", [R.movie_pair_similarity, R.similar_movies_all])
 def test_raters_are_not_joined_with_themselves(tables, capsys, job):
     assert not re.search(r"Join \[user_id", plan(job(*tables), capsys))
