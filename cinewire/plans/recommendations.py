@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinewire.operators.relational import rank_within
-from cinewire.operators.similarity import SCORE_DECIMALS, rated_titles, user_title_cells
+from cinewire.operators.relational import number_rows, rank_within
+from cinewire.operators.similarity import SCORE_DECIMALS, rated_titles, user_places, user_title_cells
 from cinewire.plans.ratings import MIN_CO_RATERS, SIMILAR_K, similar_movies_all, title_rating_stats
 from cinewire.sources.tables import read_table
 from cinewire.workspace import cut_lineage, join_path, new_run_dir
@@ -31,36 +31,43 @@ OFFSET_TOLERANCE = 1e-4
 
 
 def predicted_ratings(ratings: DataFrame, movies: DataFrame, min_co: int = MIN_CO_RATERS,
-                      neighbours: int = SIMILAR_K) -> DataFrame:
-    """(user_id, title, predicted_rating, evidence) of titles that a user has not rated but a similar one.
+                      neighbours: int = SIMILAR_K) -> tuple[DataFrame, DataFrame]:
+    """Predictions for titles that a user has not rated but a similar one, and the titles' numbers.
 
     A title counts as similar when it is among the ``neighbours`` most similar ones of
     a rated title, with a score above 0.  ``evidence`` sums these scores, and the
-    prediction is the mean of the user's ratings weighted by them.
+    prediction is the mean of the user's ratings weighted by them.  Returns (user_id,
+    number, predicted_rating, evidence) and (title, number); numbers follow the titles' order.
     """
-    cells = cut_lineage(user_title_cells(ratings, movies).select("user_id", "title", "rating"))
-    similar = similar_movies_all(ratings, movies, min_co, neighbours).filter("score > 0").select(
-        "title", "similar_title", "score")
-    met = cells.join(similar, "title").select(
-        "user_id", F.col("similar_title").alias("title"), "score", (F.col("score") * F.col("rating")).alias("weighted"))
-    rated = cells.select("user_id", "title", F.lit(None).cast("double").alias("score"), F.lit(0.0).alias("weighted"))
-    # A rated title has a row without a score.
-    return (met.unionByName(rated).groupBy("user_id", "title")
-            .agg(F.sum("weighted").alias("weighted"), F.sum("score").alias("score"),
-                 F.bool_or(F.col("score").isNull()).alias("rated")).filter("NOT rated")
-            .select("user_id", "title", F.round(F.col("weighted") / F.col("score"), SCORE_DECIMALS).alias("predicted_rating"),
-                    F.round("score", SCORE_DECIMALS).alias("evidence")))
-
-
-def best_predictions(predicted: DataFrame, k: int = RECOMMENDED_K) -> DataFrame:
-    """The ``k`` titles with the highest predictions for each user, as rank 1 to ``k``."""
-    order = [F.desc("predicted_rating"), F.desc("evidence"), F.asc("title")]
-    return rank_within(predicted, ["user_id"], order, k)
+    similar = cut_lineage(similar_movies_all(ratings, movies, min_co, neighbours).filter("score > 0").select(
+        "title", "similar_title", "score"))
+    titles = cut_lineage(number_rows(similar.select(F.explode(F.array("title", "similar_title")).alias("title")).distinct(),
+                                     ["title"], name="number").withColumn("number", F.col("number").cast("int")))
+    to = titles.toDF("similar_title", "to")
+    near = similar.join(titles, "title").join(to, "similar_title").groupBy("number").agg(
+        F.collect_list(F.struct(F.col("to").alias("number"), "score")).alias("near"))
+    # A rated title has a row without a score. A user's rows are brought together before they are multiplied.
+    rated = F.array(F.struct("number", F.lit(None).cast("double").alias("score")))
+    met = (user_places(ratings, movies, titles, "number").join(near, "number", "left")
+           .select("user_id", "rating", F.when(F.col("near").isNull(), rated).otherwise(F.concat(rated, "near")).alias("near"))
+           .repartition("user_id").select("user_id", "rating", F.inline("near")))
+    predicted = (met.groupBy("user_id", "number")
+                 .agg(F.sum(F.col("score") * F.col("rating")).alias("weighted"), F.sum("score").alias("score"),
+                      F.bool_or(F.col("score").isNull()).alias("rated")).filter("NOT rated")
+                 .select("user_id", "number", F.round(F.col("weighted") / F.col("score"), SCORE_DECIMALS).alias("predicted_rating"),
+                         F.round("score", SCORE_DECIMALS).alias("evidence")))
+    return predicted, titles
+
+
+def best_first() -> list[Column]:
+    """The order of a user's predictions; equal ones follow the titles' order."""
+    return [F.desc("predicted_rating"), F.desc("evidence"), F.asc("number")]
 
 
 def recommend_titles(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDED_K) -> DataFrame:
     """The ``k`` best titles for every user among those that resemble titles the user rated."""
-    return best_predictions(predicted_ratings(ratings, movies), k).select(
+    predicted, titles = predicted_ratings(ratings, movies)
+    return rank_within(predicted, ["user_id"], best_first(), k).join(titles, "number").select(
         "user_id", "rank", "title", "predicted_rating", "evidence")
 
 
@@ -74,11 +81,13 @@ def backtest_recommendations(ratings: DataFrame, movies: DataFrame, cutoff: date
     known = ratings.filter(is_known)
     cells = user_title_cells(known, movies)
     later = user_title_cells(ratings.filter(~is_known), movies).select("user_id", "title", "rating")
-    predicted = cut_lineage(predicted_ratings(known, movies))
-    ranks = best_predictions(predicted).select("user_id", "title", "rank")
+    predicted, titles = predicted_ratings(known, movies)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first()))
+    ranked = predicted.withColumn("place", place).select(
+        "user_id", "number", "predicted_rating", F.when(F.col("place") <= RECOMMENDED_K, F.col("place")).alias("rank"))
     means = title_rating_stats(known, movies).select("title", F.col("mean_rating").alias("title_mean"))
     return (later.join(cells, ["user_id", "title"], "left_anti")
-            .join(predicted, ["user_id", "title"], "left").join(ranks, ["user_id", "title"], "left")
+            .join(titles, "title", "left").join(ranked, ["user_id", "number"], "left")
             .join(means, "title", "left")
             .select("user_id", "title", "rating", "predicted_rating", "rank", "title_mean"))
 

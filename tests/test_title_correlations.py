@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cinewire.plans import ratings as R
+from cinewire.plans import recommendations
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +43,8 @@ def test_pairs_match_numpy(tables):
 @pytest.mark.parametrize("job", [R.movie_pair_similarity, R.similar_movies_all])
 def test_raters_are_not_joined_with_themselves(tables, capsys, job):
     assert not re.search(r"Join \[user_id", plan(job(*tables), capsys))
+
+
+def test_predictions_are_not_shuffled_for_each_similar_title(tables, capsys):
+    shuffled = r"Exchange hashpartitioning\(user_id#\d+L?, (title|number)#.*\n.*Aggregate.*partial_sum"
+    assert not re.search(shuffled, plan(recommendations.recommend_titles(*tables), capsys))
