@@ -48,3 +48,9 @@ def test_raters_are_not_joined_with_themselves(tables, capsys, job):
 def test_predictions_are_not_shuffled_for_each_similar_title(tables, capsys):
     shuffled = r"Exchange hashpartitioning\(user_id#\d+L?, (title|number)#.*\n.*Aggregate.*partial_sum"
     assert not re.search(shuffled, plan(recommendations.recommend_titles(*tables), capsys))
+
+
+def test_backtest_keeps_no_copy_of_all_predictions(tables, capsys):
+    ratings, movies = tables
+    cases = recommendations.backtest_recommendations(ratings, movies)
+    assert not re.search(r"ExistingRDD\[.*predicted_rating", plan(cases, capsys))
