@@ -247,16 +247,19 @@ def shared_movie_titles(movies: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate
 
-# Relative standard deviation of the distinct-rater estimate (HyperLogLog++).
-RATERS_RSD = 0.01
+# Size of the sketches that distinct raters are estimated by: 2^13 registers, a standard error of about 1%.
+RATERS_SKETCH_SIZE = 13
 # Accuracy of the approximate median: rank error at most 1 / accuracy of the count.
 MEDIAN_ACCURACY = 10000
 
 
 def approx_raters_per_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Estimated number of distinct raters per title (HyperLogLog++, 1% standard error)."""
+    """Estimated number of distinct raters per title (HyperLogLog, about 1% standard error).
+
+    A sketch grows with the raters it has seen, so the many titles with few raters take little memory.
+    """
     return (rated_titles(ratings, movies).groupBy("title")
-            .agg(F.approx_count_distinct("user_id", RATERS_RSD).alias("raters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", RATERS_SKETCH_SIZE)).alias("raters")))
 
 
 def approx_median_rating_by_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -32,3 +32,9 @@ def test_raters_and_median_within_bounds(spark, data_root, folder_name):
         assert n == len(vals) and v in vals
         assert sum(x < v for x in vals) <= 0.51 * n
         assert sum(x <= v for x in vals) >= 0.49 * n
+
+
+def test_few_raters_are_counted_exactly(spark):
+    ratings = spark.range(30 * 400).selectExpr("id AS user_id", "id % 30 AS movie_id", "3 AS rating")
+    movies = spark.range(30).selectExpr("id AS movie_id", "'T' || id AS title")
+    assert {r.raters for r in R.approx_raters_per_title(ratings, movies).collect()} == {400}
