@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinewire.workspace import cut_lineage
-
 
 def phrases(text: Column, words: int) -> Column:
     """Numbers of the distinct runs of ``words`` words in a text with single spaces; none if it is shorter."""
@@ -24,23 +22,30 @@ def phrases(text: Column, words: int) -> Column:
     return F.when(text != "", F.get(F.transform(F.array(F.split(text, " ")), runs), F.lit(0)))
 
 
-def held_sets(parts: DataFrame, wholes: DataFrame, share: float) -> DataFrame:
+def held_sets(parts: DataFrame, wholes: DataFrame, share: float, least_holders: int = 1) -> DataFrame:
     """Pairs of a part and a whole that holds at least ``share`` of its items.
 
     ``parts`` has (part, part_items) and ``wholes`` (whole, whole_items): keys, and arrays
     of distinct longs.  Returns (part, whole, shared, part_size, whole_size).  Empty and
-    null sets are in no pair.
+    null sets are in no pair.  Where the parts are the wholes themselves, ``least_holders``
+    of 2 leaves out items that only one set has; sets are then not surely paired with themselves.
+    Both frames are read several times, so they should be materialised.
     """
-    parts, wholes = cut_lineage(parts), cut_lineage(wholes)
+    def beside(df: DataFrame) -> DataFrame:
+        # Spark takes arrays for short and would send these rows to every task through the driver.
+        return df.hint("merge")
+
     held = wholes.select("whole", F.explode("whole_items").alias("item"))
-    frequency = held.groupBy("item").agg(F.count("*").alias("holders"))
+    frequency = held.groupBy("item").agg(F.count("*").alias("holders")).filter(F.col("holders") >= least_holders)
     items = parts.select("part", F.size("part_items").alias("n"), F.explode("part_items").alias("item"))
-    rarest = Window.partitionBy("part").orderBy(F.coalesce("holders", F.lit(0)), "item")
+    # Items without holders are the rarest; they bring no candidates, so only their number counts.
+    of_part = Window.partitionBy("part")
+    place = F.col("n") - F.count("*").over(of_part) + F.row_number().over(of_part.orderBy("holders", "item"))
     needed = F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1
-    keys = (items.join(frequency, "item", "left").withColumn("place", F.row_number().over(rarest))
-            .filter((F.col("place") <= needed) & F.col("holders").isNotNull()).select("part", "item"))
-    pairs = keys.join(held, "item").select("part", "whole").distinct()
-    counted = pairs.join(parts, "part").join(wholes, "whole").select(
+    keys = (items.join(beside(frequency), "item").withColumn("place", place)
+            .filter(F.col("place") <= needed).select("part", "item"))
+    pairs = keys.join(beside(held), "item").select("part", "whole").distinct()
+    counted = pairs.join(beside(parts), "part").join(beside(wholes), "whole").select(
         "part", "whole", F.size(F.array_intersect("part_items", "whole_items")).alias("shared"),
         F.size("part_items").alias("part_size"), F.size("whole_items").alias("whole_size"))
     return counted.filter(F.col("shared") >= F.col("part_size") * share - 1e-9)

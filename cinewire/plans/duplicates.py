@@ -73,7 +73,7 @@ def copied_stories(stories: DataFrame, republished: DataFrame, share: float = CO
     copies = republished.select(F.struct("copy_id", "site").alias("part"), phrases(
         collapse_white_space(F.col("text")), COPY_PHRASE_WORDS).alias("part_items"))
     texts = stories.select(F.struct(*SEQ).alias("whole"), phrases(F.col("text"), COPY_PHRASE_WORDS).alias("whole_items"))
-    return held_sets(copies, texts, share).select("whole.*", "part.*")
+    return held_sets(cut_lineage(copies), cut_lineage(texts), share).select("whole.*", "part.*")
 
 
 def reach_weighted_sentiment(feed: DataFrame, republished: DataFrame, scorer: Scorer | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cinewire.operators.components import connected_components
+from cinewire.operators.overlap import held_sets
 from cinewire.operators.similarity import pearson
 from cinewire.operators.relational import keep_first, number_rows
 from cinewire.plans import ratings as R
@@ -53,3 +54,12 @@ def test_constant_ratings_have_no_score(spark):
     flipped = pairs.select((F.col("title") + 2).alias("title"), F.col("y").alias("x"), F.col("x").alias("y"))
     rows = pearson(pairs.union(flipped), ["title"]).collect()
     assert len(rows) == 4 and all(r.score is None for r in rows)
+
+
+def test_held_sets_are_not_sent_through_the_driver(spark, capsys):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [7, 8]), (4, [])], "k long, items array<long>")
+    parts, wholes = sets.toDF("part", "part_items"), sets.toDF("whole", "whole_items")
+    found = held_sets(parts, wholes, 0.7)
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert {(r.part, r.whole, r.shared) for r in found.collect()} == {(1, 1, 4), (2, 2, 4), (3, 3, 2), (1, 2, 3), (2, 1, 3)}
