@@ -53,16 +53,19 @@ def near_duplicate_articles(feed: DataFrame, threshold: float = NEAR_DUPLICATE_S
     """
     rows = cut_lineage(cleaned(distinct_rows(feed)).filter("text <> ''").select(
         *SEQ, "text", F.sha2(F.col("text"), 256).alias("text_id")))
-    texts = cut_lineage(first_rows(rows, ["text_id"], SEQ, ["text"]).select(
-        F.struct(*SEQ, "text_id").alias("key"), phrases(F.col("text"), PHRASE_WORDS).alias("items")))
+    # Texts are numbered in the order of their first articles, so that a phrase is kept with one number.
+    texts = number_rows(first_rows(rows.select(*SEQ, "text_id"), ["text_id"], SEQ, []), SEQ, name="number")
+    numbers = cut_lineage(texts.select("number", "text_id", *SEQ))
+    items = cut_lineage(rows.join(numbers, [*SEQ, "text_id"]).select("number", phrases(F.col("text"), PHRASE_WORDS).alias("items")))
     # A set that has this share of both together has at least that share of either.
-    pairs = held_sets(texts.toDF("part", "part_items"), texts.toDF("whole", "whole_items"), threshold)
+    pairs = held_sets(items.toDF("part", "part_items"), items.toDF("whole", "whole_items"), threshold, least_holders=2)
     similarity = F.col("shared") / (F.col("part_size") + F.col("whole_size") - F.col("shared"))
-    best = (pairs.withColumn("similarity", similarity)
-            .filter((F.col("similarity") >= threshold) & (F.col("whole") < F.col("part")))
-            .groupBy(F.col("part.text_id").alias("text_id")).agg(F.min(F.struct("whole", "similarity")).alias("best")))
-    return rows.join(best, "text_id").select(
-        *SEQ, *[F.col("best.whole")[c].alias(f"near_{c}") for c in SEQ], "best.similarity")
+    best = (pairs.filter("whole < part").withColumn("similarity", similarity).filter(F.col("similarity") >= threshold)
+            .groupBy("part").agg(F.min(F.struct("whole", "similarity")).alias("best"))
+            .select(F.col("part").alias("number"), "best.*"))
+    near = numbers.select(F.col("number").alias("whole"), *[F.col(c).alias(f"near_{c}") for c in SEQ])
+    matched = best.join(numbers.select("number", "text_id"), "number").join(near, "whole")
+    return rows.select(*SEQ, "text_id").join(matched, "text_id").select(*SEQ, *[f"near_{c}" for c in SEQ], "similarity")
 
 
 def copied_stories(stories: DataFrame, republished: DataFrame, share: float = COPIED_SHARE) -> DataFrame:

@@ -63,3 +63,10 @@ def test_held_sets_are_not_sent_through_the_driver(spark, capsys):
     found.explain()
     assert "BroadcastHashJoin" not in capsys.readouterr().out
     assert {(r.part, r.whole, r.shared) for r in found.collect()} == {(1, 1, 4), (2, 2, 4), (3, 3, 2), (1, 2, 3), (2, 1, 3)}
+
+
+def test_items_of_one_set_bring_no_candidates(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [7, 8])], "k long, items array<long>")
+    found = held_sets(sets.toDF("part", "part_items"), sets.toDF("whole", "whole_items"), 0.7, least_holders=2).collect()
+    assert {(r.part, r.whole) for r in found if r.part != r.whole} == {(1, 2), (2, 1)}
+    assert not [r for r in found if r.part == 3]
