@@ -57,7 +57,9 @@ def test_constant_ratings_have_no_score(spark):
 
 
 def test_held_sets_are_not_sent_through_the_driver(spark, capsys):
-    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [7, 8]), (4, [])], "k long, items array<long>")
+    # Spark knows the size of these rows, and it is small.
+    sets = spark.sql("SELECT k, cast(items AS array<long>) FROM VALUES (1, array(1, 2, 3, 4)), (2, array(1, 2, 3, 5)), "
+                     "(3, array(7, 8)), (4, array()) AS t(k, items)")
     parts, wholes = sets.toDF("part", "part_items"), sets.toDF("whole", "whole_items")
     found = held_sets(parts, wholes, 0.7)
     found.explain()
