@@ -79,11 +79,16 @@ def common_titles(ratings: DataFrame, movies: DataFrame, min_ratings: int) -> Da
         "title", F.col("place").cast("int").alias("place"), (-F.col("_fewer")).alias("ratings"))
 
 
-def user_places(ratings: DataFrame, movies: DataFrame, titles: DataFrame, place: str = "place") -> DataFrame:
-    """(user_id, place, rating = mean of the user's rows) for the numbered ``titles``, each user's rows in one partition."""
+def placed_ratings(ratings: DataFrame, movies: DataFrame, titles: DataFrame, place: str = "place") -> DataFrame:
+    """(user_id, place, rating) of every rating of the numbered ``titles``."""
     numbered = movies.select("movie_id", "title").join(titles.select("title", place), "title").select("movie_id", place)
     return (ratings.filter("rating IS NOT NULL AND user_id IS NOT NULL").select("user_id", "movie_id", "rating")
-            .join(numbered, "movie_id").select("user_id", place, "rating").repartition("user_id")
+            .join(numbered, "movie_id").select("user_id", place, "rating"))
+
+
+def user_places(ratings: DataFrame, movies: DataFrame, titles: DataFrame, place: str = "place") -> DataFrame:
+    """(user_id, place, rating = mean of the user's rows) for the numbered ``titles``, each user's rows in one partition."""
+    return (placed_ratings(ratings, movies, titles, place).repartition("user_id")
             .groupBy("user_id", place).agg(F.avg("rating").alias("rating")))
 
 

@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinewire.operators.rater_blocks import block_count, keep_blocks, meet_titles, raters_blocks, user_runs
 from cinewire.operators.relational import number_rows, rank_within
-from cinewire.operators.similarity import SCORE_DECIMALS, rated_titles, user_places, user_title_cells
+from cinewire.operators.similarity import (
+    SCORE_DECIMALS, common_titles, placed_ratings, rated_titles, user_places, user_title_cells)
 from cinewire.plans.ratings import MIN_CO_RATERS, SIMILAR_K, similar_movies_all, title_rating_stats
 from cinewire.sources.tables import read_table
 from cinewire.workspace import cut_lineage, join_path, new_run_dir
@@ -124,29 +128,45 @@ def title_rating_matrix(ratings: DataFrame, movies: DataFrame, titles: list[str]
     return rated.groupBy("user_id").agg(*[c.alias(f"rating_{i}") for i, c in enumerate(columns, 1)])
 
 
+def _left_for_titles(rated: pa.Table, titles: pa.Table, mean: float, penalty: float) -> pa.Table:
+    """What a block's ratings of each title leave above the mean and their users' offsets, given the titles' offsets."""
+    places, above = rated["place"].to_numpy(), rated["rating"].to_numpy() - mean
+    offsets = np.zeros(places.max() + 1)
+    offsets[titles["place"].to_numpy()] = titles["offset"].to_numpy()
+    starts, lengths = user_runs(rated)
+    users = np.add.reduceat(above - offsets[places], starts) / (lengths + penalty)
+    found = titles["place"].to_numpy()
+    return pa.table({"place": found, "left": np.bincount(places, above - np.repeat(users, lengths))[found]})
+
+
 def adjusted_title_ratings(ratings: DataFrame, movies: DataFrame, penalty: float = OFFSET_PENALTY) -> DataFrame:
     """Every title's rating with its raters' habits taken out, and the number of its ratings.
 
     Each user and each title has an offset from the mean of all ratings.  Together
     they leave the least squared error plus ``penalty`` times the offsets' squares.
     With the offsets of one kind held fixed, each of the other kind is a mean of what
-    is left, so both kinds are set in turn until they settle.
+    is left, so both kinds are set in turn until they settle.  The ratings stay in
+    blocks of users meanwhile, and only the titles' offsets and sums are shuffled.
     """
-    rated = rated_titles(ratings, movies)
-    mean = rated.agg(F.avg("rating")).first()[0]
-    cells = cut_lineage(rated.groupBy("user_id", "title").agg(
-        F.count("*").alias("n"), F.sum(F.col("rating") - F.lit(mean)).alias("above")))
-    titles = cells.groupBy("title").agg(F.sum("n").alias("rating_count"), F.lit(0.0).alias("offset"))
-    left = F.sum(F.col("above") - F.col("n") * F.col("offset")) / (F.sum("n") + penalty)
+    per_movie = ratings.groupBy("movie_id").agg(F.sum("rating").alias("sum"), F.count("rating").alias("n"))
+    total = per_movie.join(movies.select("movie_id"), "movie_id").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n")).first()
+    mean = float(total["sum"] / total["n"]) if total["n"] else 0.0
+    names = cut_lineage(common_titles(ratings, movies, 1))
+    blocks = block_count(total["n"] or 0)
+    kept = keep_blocks(placed_ratings(ratings, movies, names), blocks)
+    titles = cut_lineage(names.select("place", "ratings").join(raters_blocks(kept), "place").withColumn("offset", F.lit(0.0)))
     steps: list[float] = []
     # Steps shrink by a steady factor, so the last two tell how far the rest of them lead.
     while len(steps) < 2 or steps[-1] and steps[-1] ** 2 >= OFFSET_TOLERANCE * (steps[-2] - steps[-1]):
-        users = cells.join(titles.select("title", "offset"), "title").groupBy("user_id").agg(left.alias("offset"))
-        new = cells.join(users, "user_id").groupBy("title").agg(F.sum("n").alias("rating_count"), left.alias("new"))
-        new = cut_lineage(new.join(titles.select("title", "offset"), "title"))
+        left = meet_titles(kept, titles.select("place", "offset", F.explode("blocks").alias("block")), blocks,
+                           lambda rated, known: _left_for_titles(rated, known, mean, penalty), "place int, left double")
+        new = cut_lineage(left.groupBy("place").agg(F.sum("left").alias("left")).join(titles, "place").select(
+            "place", "ratings", "blocks", "offset", (F.col("left") / (F.col("ratings") + penalty)).alias("new")))
         steps.append(new.agg(F.max(F.abs(F.col("new") - F.col("offset")))).first()[0] or 0.0)
-        titles = new.select("title", "rating_count", F.col("new").alias("offset"))
-    return titles.select("title", (F.col("offset") + F.lit(mean)).alias("adjusted_rating"), "rating_count")
+        titles = new.select("place", "ratings", "blocks", F.col("new").alias("offset"))
+    kept.unpersist()
+    return titles.join(names.select("place", "title"), "place").select(
+        "title", (F.col("offset") + F.lit(mean)).alias("adjusted_rating"), F.col("ratings").alias("rating_count"))
 
 
 # ---------------------------------------------------------------- jobs over a folder

@@ -74,3 +74,19 @@ def test_equal_ratings_are_not_adjusted(spark):
     ratings = spark.createDataFrame([(u, m, 3, 0) for u in range(4) for m in (1, 2)], RATINGS)
     assert {r.adjusted_rating for r in R.adjusted_title_ratings(ratings, movies).collect()} == {3.0}
     assert R.adjusted_title_ratings(ratings.filter(F.lit(False)), movies).collect() == []
+
+
+def test_users_stay_in_place_while_offsets_settle(spark, monkeypatch, capsys):
+    movies = spark.createDataFrame([(m, f"T{m}") for m in range(9)], "movie_id long, title string")
+    ratings = spark.createDataFrame([(u, m, 1 + (u * m + u) % 5, 0) for u in range(40) for m in range(9) if (u + m) % 3], RATINGS)
+    plans, cut = [], R.cut_lineage
+
+    def explained(df):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return cut(df)
+
+    monkeypatch.setattr(R, "cut_lineage", explained)
+    assert R.adjusted_title_ratings(ratings, movies).count() == 9
+    assert len(plans) > 3 and not any("Exchange hashpartitioning(user_id" in p for p in plans)
