@@ -26,6 +26,8 @@ from cinewire.workspace import cut_lineage, join_path, new_run_dir
 RECOMMENDED_K = 10
 # Ratings before this time are learned from when recommendations are tested.
 BACKTEST_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# Ratings whose predictions are made in one partition.
+PARTITION_RATINGS = 250_000
 # Columns of the wide table of ratings.
 MATRIX_TITLES = 5
 # Weight of the pull towards zero on each user's and title's offset.
@@ -34,14 +36,12 @@ OFFSET_PENALTY = 5.0
 OFFSET_TOLERANCE = 1e-4
 
 
-def predicted_ratings(ratings: DataFrame, movies: DataFrame, min_co: int = MIN_CO_RATERS,
-                      neighbours: int = SIMILAR_K) -> tuple[DataFrame, DataFrame]:
-    """Predictions for titles that a user has not rated but a similar one, and the titles' numbers.
+def similar_lists(ratings: DataFrame, movies: DataFrame, min_co: int = MIN_CO_RATERS,
+                  neighbours: int = SIMILAR_K) -> tuple[DataFrame, DataFrame]:
+    """Each title's similar ones as (number, near), and (title, number), whose numbers follow the titles' order.
 
-    A title counts as similar when it is among the ``neighbours`` most similar ones of
-    a rated title, with a score above 0.  ``evidence`` sums these scores, and the
-    prediction is the mean of the user's ratings weighted by them.  Returns (user_id,
-    number, predicted_rating, evidence) and (title, number); numbers follow the titles' order.
+    A title counts as similar when it is among the ``neighbours`` most similar ones
+    of a title, with a score above 0.
     """
     similar = cut_lineage(similar_movies_all(ratings, movies, min_co, neighbours).filter("score > 0").select(
         "title", "similar_title", "score"))
@@ -50,17 +50,36 @@ def predicted_ratings(ratings: DataFrame, movies: DataFrame, min_co: int = MIN_C
     to = titles.toDF("similar_title", "to")
     near = similar.join(titles, "title").join(to, "similar_title").groupBy("number").agg(
         F.collect_list(F.struct(F.col("to").alias("number"), "score")).alias("near"))
-    # A rated title has a row without a score. A user's rows are brought together before they are multiplied.
-    rated = F.array(F.struct("number", F.lit(None).cast("double").alias("score")))
-    met = (user_places(ratings, movies, titles, "number").join(near, "number", "left")
-           .select("user_id", "rating", F.when(F.col("near").isNull(), rated).otherwise(F.concat(rated, "near")).alias("near"))
-           .repartition("user_id").select("user_id", "rating", F.inline("near")))
-    predicted = (met.groupBy("user_id", "number")
-                 .agg(F.sum(F.col("score") * F.col("rating")).alias("weighted"), F.sum("score").alias("score"),
-                      F.bool_or(F.col("score").isNull()).alias("rated")).filter("NOT rated")
-                 .select("user_id", "number", F.round(F.col("weighted") / F.col("score"), SCORE_DECIMALS).alias("predicted_rating"),
-                         F.round("score", SCORE_DECIMALS).alias("evidence")))
-    return predicted, titles
+    return near, titles
+
+
+def predicted_ratings(ratings: DataFrame, movies: DataFrame, near: DataFrame, titles: DataFrame,
+                      cases: DataFrame | None = None) -> DataFrame:
+    """Predictions for titles that a user has not rated but a similar one.
+
+    ``evidence`` sums the scores of the similar titles that the user rated, and the
+    prediction is the mean of the user's ratings weighted by them.  Returns (user_id,
+    number, predicted_rating, evidence, is_case).  With ``cases``, rows of (user_id,
+    number), only their users get predictions, and ``is_case`` marks those of the cases.
+    """
+    # A rated title has a row without a score, a case one without a rating as well.
+    itself = F.array(F.struct("number", F.lit(None).cast("double").alias("score")))
+    rated = user_places(ratings, movies, titles, "number")
+    if cases is not None:
+        rated = rated.join(cases.select("user_id").distinct(), "user_id", "left_semi")
+    met = rated.join(near, "number", "left").select(
+        "user_id", "rating", F.when(F.col("near").isNull(), itself).otherwise(F.concat(itself, "near")).alias("near"))
+    if cases is not None:
+        met = met.union(cases.select("user_id", F.lit(None).cast("double"), itself))
+    # A user's rows are brought together before they are multiplied, in partitions that have room for that.
+    parts = max(ratings.sparkSession.sparkContext.defaultParallelism, ratings.count() // PARTITION_RATINGS)
+    met = met.repartition(parts, "user_id").select("user_id", "rating", F.inline("near"))
+    return (met.groupBy("user_id", "number")
+            .agg(F.sum(F.col("score") * F.col("rating")).alias("weighted"), F.sum("score").alias("score"),
+                 F.bool_or(F.col("score").isNull() & F.col("rating").isNotNull()).alias("rated"),
+                 F.bool_or(F.col("rating").isNull()).alias("is_case")).filter("NOT rated AND score IS NOT NULL")
+            .select("user_id", "number", F.round(F.col("weighted") / F.col("score"), SCORE_DECIMALS).alias("predicted_rating"),
+                    F.round("score", SCORE_DECIMALS).alias("evidence"), "is_case"))
 
 
 def best_first() -> list[Column]:
@@ -70,8 +89,8 @@ def best_first() -> list[Column]:
 
 def recommend_titles(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDED_K) -> DataFrame:
     """The ``k`` best titles for every user among those that resemble titles the user rated."""
-    predicted, titles = predicted_ratings(ratings, movies)
-    return rank_within(predicted, ["user_id"], best_first(), k).join(titles, "number").select(
+    near, titles = similar_lists(ratings, movies)
+    return rank_within(predicted_ratings(ratings, movies, near, titles), ["user_id"], best_first(), k).join(titles, "number").select(
         "user_id", "rank", "title", "predicted_rating", "evidence")
 
 
@@ -85,14 +104,15 @@ def backtest_recommendations(ratings: DataFrame, movies: DataFrame, cutoff: date
     known = ratings.filter(is_known)
     cells = user_title_cells(known, movies)
     later = user_title_cells(ratings.filter(~is_known), movies).select("user_id", "title", "rating")
-    predicted, titles = predicted_ratings(known, movies)
+    near, titles = similar_lists(known, movies)
+    cases = cut_lineage(later.join(cells, ["user_id", "title"], "left_anti").join(titles, "title", "left"))
+    predicted = predicted_ratings(known, movies, near, titles, cases.filter("number IS NOT NULL").select("user_id", "number"))
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first()))
-    ranked = predicted.withColumn("place", place).select(
+    # All of a user's predictions are ranked where they are made; only those of the cases leave.
+    ranked = predicted.withColumn("place", place).filter("is_case").select(
         "user_id", "number", "predicted_rating", F.when(F.col("place") <= RECOMMENDED_K, F.col("place")).alias("rank"))
     means = title_rating_stats(known, movies).select("title", F.col("mean_rating").alias("title_mean"))
-    return (later.join(cells, ["user_id", "title"], "left_anti")
-            .join(titles, "title", "left").join(ranked, ["user_id", "number"], "left")
-            .join(means, "title", "left")
+    return (cases.join(ranked, ["user_id", "number"], "left").join(means, "title", "left")
             .select("user_id", "title", "rating", "predicted_rating", "rank", "title_mean"))
 
 

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinewire.plans import ratings as R
 from cinewire.plans import recommendations
@@ -54,3 +55,10 @@ def test_backtest_keeps_no_copy_of_all_predictions(tables, capsys):
     ratings, movies = tables
     cases = recommendations.backtest_recommendations(ratings, movies)
     assert not re.search(r"ExistingRDD\[.*predicted_rating", plan(cases, capsys))
+
+
+def test_only_predictions_of_cases_leave_their_users(tables, capsys):
+    ratings, movies = tables
+    later = ratings.withColumn("unix_timestamp", F.when(F.col("movie_id") % 5 == 0, 2_000_000_000).otherwise(0))
+    shuffled = r"Exchange hashpartitioning\(user_id#\d+L?, number#.*\n.*Project.*\n.*Window \[row_number"
+    assert not re.search(shuffled, plan(recommendations.backtest_recommendations(later, movies), capsys))
